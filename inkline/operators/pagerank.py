@@ -18,9 +18,12 @@ Execution.  Repeated edges are merged into one weighted edge, and every
 vertex gets a self row, so a round is one join of the state with the links
 followed by one aggregate on the target: the state is read once per round
 and rounds chain linearly in one plan.  Links are hash-partitioned by
-``(group, src)`` once and checkpointed; the aggregate leaves the state
-hash-partitioned by the same key, so each round shuffles only the partially
-aggregated messages.  After a few rounds the state is checkpointed to the
+``(group, src)`` once, into a table bucketed by ``(group, src)`` with
+``spark.sql.shuffle.partitions`` buckets under the checkpoint folder: a
+bucketed scan reports its hash partitioning (a checkpoint does not, and a
+persisted plan is re-planned every round), and the message aggregate leaves
+the state hash-partitioned the same way, so inside a pass each round
+shuffles only the partially aggregated messages and the links never move.  After a few rounds the state is checkpointed to the
 session's checkpoint folder, which cuts the plan and bounds what a lost
 executor recomputes; then the senders are counted, the only value brought to
 the driver.  Extra rounds after convergence are exact no-ops.
@@ -30,18 +33,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkline.session import checkpoint_root
+from inkline.session import checkpoint_root, scratch_path
 
 TOLERANCE = 0.01
 RESET = 0.15
 MAX_ROUNDS = 500
 # Rounds chained in one plan between checkpoints.
 ROUNDS_PER_PASS = 4
-# Vertices per partition of the rank state.
-ROWS_PER_PARTITION = 1_000_000
 
 
 class RoundLimitError(RuntimeError):
@@ -94,14 +97,15 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
 
     verts = vertices.select(*g, "id").distinct().checkpoint(eager=True)
     if partitions is None:
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(most, -(-verts.count() // ROWS_PER_PARTITION)))
-
-    links = (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
-             .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
-                                       F.lit(0.0).alias("w"), F.lit(True).alias("self")))
-             .repartition(partitions, *g, "src")
-             .checkpoint(eager=True))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    links_name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
+    (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
+     .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
+                               F.lit(0.0).alias("w"), F.lit(True).alias("self")))
+     .write.bucketBy(partitions, *g, "src").sortBy(*g, "src")
+     .option("path", scratch_path(spark, "pagerank_links")).saveAsTable(links_name))
+    links = spark.table(links_name)
     state = (verts.select(*g, F.col("id").alias("src"), F.lit(reset).alias("rank"),
                           F.lit(reset).alias("delta"))
              .repartition(partitions, *g, "src").checkpoint(eager=True))
@@ -125,4 +129,5 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         row = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("t")).first()
         scale = (row["n"] / row["t"]) if row["n"] else 1.0
         out = ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    spark.sql(f"DROP TABLE IF EXISTS {links_name}")
     return out

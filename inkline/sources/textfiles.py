@@ -30,17 +30,26 @@ def number_lines(df: DataFrame) -> DataFrame:
     return out.select(*df.columns, "path", line_no.alias("line_no"))
 
 
-def read_ordered_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """``(value, <partition columns>, path, line_no)`` of every text line under ``path``."""
+def read_ordered_lines(spark: SparkSession, path: str, line_sep: str | None = None,
+                       partitions: str | None = None) -> DataFrame:
+    """``(value, <partition columns>, path, line_no)`` of every text line under ``path``.
+
+    ``partitions`` declares partition columns (for example ``"center bigint"``)
+    so their values are not type-guessed from folder names.
+    """
     reader = spark.read
+    if partitions:
+        reader = reader.schema(f"value string, {partitions}")
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
     return number_lines(reader.text(path))
 
 
-def read_encoded_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+def read_encoded_lines(spark: SparkSession, path: str, encoding: str,
+                       partitions: str | None = None) -> DataFrame:
     """Lines of text files in a non-UTF-8 ``encoding``, read whole as one CSV column."""
-    df = (spark.read.schema("value string")
+    schema = "value string" + (f", {partitions}" if partitions else "")
+    df = (spark.read.schema(schema)
           .option("encoding", encoding).option("sep", "\x01").option("quote", "")
           .option("escape", "\x00").option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "\x00null\x00")
@@ -51,15 +60,15 @@ def read_encoded_lines(spark: SparkSession, path: str, encoding: str) -> DataFra
 
 def read_rank_files(spark: SparkSession, path: str) -> DataFrame:
     """``(center, line_no, id, rank)`` from ``center=<id>`` folders of ``id rank`` lines."""
-    lines = read_ordered_lines(spark, path)
+    lines = read_ordered_lines(spark, path, partitions="center bigint")
     parts = F.split("value", " ", 2)
-    return lines.select(F.col("center").cast("long").alias("center"), "line_no",
+    return lines.select("center", "line_no",
                         to_long(F.get(parts, 0)).alias("id"),
                         F.get(parts, 1).try_cast("double").alias("rank"))
 
 
 def read_id_sets(spark: SparkSession, path: str) -> DataFrame:
     """``(center, id)`` from ``center=<id>`` folders of space-terminated id tokens."""
-    tokens = spark.read.option("lineSep", " ").text(path)
-    ids = tokens.select(F.col("center").cast("long").alias("center"), to_long("value").alias("id"))
+    tokens = spark.read.schema("value string, center bigint").option("lineSep", " ").text(path)
+    ids = tokens.select("center", to_long("value").alias("id"))
     return ids.where(F.col("id").isNotNull()).distinct()
