@@ -54,6 +54,9 @@ def citation_edges_stream(spark: SparkSession, source: str, out: str, checkpoint
                           trigger: str | None = None, files_per_trigger: int | None = 1) -> StreamingQuery:
     """Citation edges of dump files as they land; every file must arrive whole.
 
+    A dump file must land as one Parquet file (``file=<name>/``), so one trigger
+    holds all of its lines.
+
     Edges go to ``out/edges``, rejected citation lines to ``out/rejects``.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
