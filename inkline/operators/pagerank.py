@@ -18,8 +18,9 @@ Execution.  Repeated edges are merged into one weighted edge, and every
 vertex gets a self row, so a round is one join of the state with the links
 followed by one aggregate on the target: the state is read once per round
 and rounds chain linearly in one plan.  Links are hash-partitioned by
-``(group, src)`` once, into a table bucketed by ``(group, src)`` with
-``spark.sql.shuffle.partitions`` buckets under the checkpoint folder: a
+``(group, src)`` once, into a table bucketed by ``(group, src)`` under the
+checkpoint folder, with one bucket per 250,000 vertices up to
+``spark.sql.shuffle.partitions``: a
 bucketed scan reports its hash partitioning (a checkpoint does not, and a
 persisted plan is re-planned every round), and the message aggregate leaves
 the state hash-partitioned the same way, so inside a pass each round
@@ -44,7 +45,9 @@ TOLERANCE = 0.01
 RESET = 0.15
 MAX_ROUNDS = 500
 # Rounds chained in one plan between checkpoints.
-ROUNDS_PER_PASS = 4
+ROUNDS_PER_PASS = 8
+# Vertices per bucket of the links table; large graphs use spark.sql.shuffle.partitions buckets.
+VERTICES_PER_PARTITION = 250_000
 
 
 class RoundLimitError(RuntimeError):
@@ -97,7 +100,8 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
 
     verts = vertices.select(*g, "id").distinct().checkpoint(eager=True)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(most, -(-verts.count() // VERTICES_PER_PARTITION)))
 
     links_name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
     (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))

@@ -51,7 +51,7 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def citation_edges_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          trigger: str | None = None, files_per_trigger: int | None = 1) -> StreamingQuery:
+                          trigger: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Citation edges of dump files as they land; every file must arrive whole.
 
     A dump file must land as one Parquet file (``file=<name>/``), so one trigger
@@ -73,7 +73,7 @@ def citation_edges_stream(spark: SparkSession, source: str, out: str, checkpoint
 
 
 def topic_details_stream(spark: SparkSession, source: str, out: str, checkpoint: str, tz: str = "Asia/Shanghai",
-                         trigger: str | None = None, files_per_trigger: int | None = 1) -> StreamingQuery:
+                         trigger: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Post time and detail of topic pages as they land: ``out/details`` and ``out/rejects``."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         details = H.topic_details_all(batch, tz).persist()
@@ -96,7 +96,7 @@ def with_buckets(docs: DataFrame) -> DataFrame:
 
 
 def bucket_collections_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              trigger: str | None = None, files_per_trigger: int | None = 1) -> StreamingQuery:
+                              trigger: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Documents written to ``out/batch_no=<n>`` by creation time, exactly once."""
     stream = with_buckets(_source(spark, source, STORE_DOC_SCHEMA, files_per_trigger))
     writer = (stream.select("oid", "id", "batch_no", "window_start", "window_end").writeStream
