@@ -20,7 +20,8 @@ followed by one aggregate on the target: the state is read once per round
 and rounds chain linearly in one plan.  Links are hash-partitioned by
 ``(group, src)`` once, into a table bucketed by ``(group, src)`` under the
 checkpoint folder, with one bucket per 250,000 vertices up to
-``spark.sql.shuffle.partitions``: a
+``spark.sql.shuffle.partitions`` (a graph small enough for one bucket is just
+checkpointed): a
 bucketed scan reports its hash partitioning (a checkpoint does not, and a
 persisted plan is re-planned every round), and the message aggregate leaves
 the state hash-partitioned the same way, so inside a pass each round
@@ -103,13 +104,17 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         most = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(1, min(most, -(-verts.count() // VERTICES_PER_PARTITION)))
 
-    links_name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
-    (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
-     .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
-                               F.lit(0.0).alias("w"), F.lit(True).alias("self")))
-     .write.bucketBy(partitions, *g, "src").sortBy(*g, "src")
-     .option("path", scratch_path(spark, "pagerank_links")).saveAsTable(links_name))
-    links = spark.table(links_name)
+    all_links = (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
+                 .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
+                                           F.lit(0.0).alias("w"), F.lit(True).alias("self"))))
+    links_name = None
+    if partitions == 1:
+        links = all_links.repartition(1).checkpoint(eager=True)
+    else:
+        links_name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
+        (all_links.write.bucketBy(partitions, *g, "src").sortBy(*g, "src")
+         .option("path", scratch_path(spark, "pagerank_links")).saveAsTable(links_name))
+        links = spark.table(links_name)
     state = (verts.select(*g, F.col("id").alias("src"), F.lit(reset).alias("rank"),
                           F.lit(reset).alias("delta"))
              .repartition(partitions, *g, "src").checkpoint(eager=True))
@@ -133,5 +138,6 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         row = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("t")).first()
         scale = (row["n"] / row["t"]) if row["n"] else 1.0
         out = ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
-    spark.sql(f"DROP TABLE IF EXISTS {links_name}")
+    if links_name:
+        spark.sql(f"DROP TABLE IF EXISTS {links_name}")
     return out

@@ -80,6 +80,14 @@ def planned_topics(plan: DataFrame, joined: DataFrame) -> DataFrame:
     return p.join(joined.where(F.col("reason").isNull()).drop("reason"), "page_id")
 
 
+def concat_topics(*parts: DataFrame) -> DataFrame:
+    """Bag union of topic rows from several pages: a link listed on two pages appears twice."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def keyword_filter(topics: DataFrame, keywords: DataFrame, list_col: str = "filter_list",
                    keep_matches: bool = True) -> DataFrame:
     """Keep rows whose title or detail contains any keyword of their group (all rows if it has none).
