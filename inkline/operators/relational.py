@@ -7,7 +7,9 @@
 * ``last_per_key`` keeps the value of the latest row per key (map overwrite).
 * ``join_small`` broadcasts a side only after counting it, and shuffles beyond
   the bound.
-* ``group_positions`` / ``global_positions`` number rows in a total order.
+* ``group_positions`` / ``global_positions`` number rows in a total order;
+  ``spread_group_positions`` numbers within groups from one global
+  range-partitioned sort, so a huge group is never one task.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkline.session import checkpoint_root
+
 # Lines per block for forward filling; a block is filled inside one task.
 FILL_BLOCK_ROWS = 1 << 16
 # Largest row count a side may have to be broadcast to every task.
@@ -93,6 +97,21 @@ def group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     return df.withColumn(name, F.row_number().over(w))
 
 
+def spread_group_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                           name: str = "position") -> DataFrame:
+    """Like ``group_positions`` without putting a whole group in one task.
+
+    Rows are numbered globally in (group, order) by a range-partitioned sort;
+    a row's position is its global number minus the first number of its group
+    (one row per group) plus one.
+    """
+    g = [F.col(c).asc() for c in group_cols]
+    numbered = global_positions(df, [*g, *order], name="__global")
+    first = numbered.groupBy(*group_cols).agg(F.min("__global").alias("__first"))
+    out = numbered.join(first, list(group_cols))
+    return out.select(*df.columns, (F.col("__global") - F.col("__first") + 1).alias(name))
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order`` without moving them to one task.
 
@@ -101,9 +120,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     its partition plus the row count of the partitions before it.  Only the
     per-partition counts (one row per partition) are broadcast.
     """
-    spark = df.sparkSession
-    from inkline.session import checkpoint_root
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid"))
     sorted_df = sorted_df.checkpoint(eager=True)

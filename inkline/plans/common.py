@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inkline.operators.graph import EgoGraphs
 from inkline.operators.pagerank import delta_pagerank
-from inkline.operators.relational import group_positions, join_small, rank_order
+from inkline.operators.relational import join_small, rank_order, spread_group_positions
 from inkline.sources.edges import edge_pairs
 from inkline.sources.tables import read_table, request_centers
 
@@ -30,7 +30,7 @@ def rank_neighbourhoods(edges: DataFrame, centers: DataFrame) -> tuple[DataFrame
     """``(center, id, rank, position)`` of each center's induced two-hop subgraph, ranked on its own."""
     ego = EgoGraphs(edges, centers)
     ranks = delta_pagerank(ego.vertices, ego.induced_edges.withColumnRenamed("edges", "n"), ["center"])
-    ranked = group_positions(ranks, ["center"], rank_order()).select(
+    ranked = spread_group_positions(ranks, ["center"], rank_order()).select(
         "center", "id", "rank", F.col("position").cast("int").alias("position"))
     return ranked, ego
 
