@@ -39,9 +39,69 @@ def han_bigram_tokens(text: Column | str) -> Column:
 def term_frequencies(df: DataFrame, text_col: str, top: int = TOP_TERMS, min_len: int = 2,
                      tokenizer: Callable[[Column], Column] = han_bigram_tokens) -> DataFrame:
     """``(position, token, n)``: the ``top`` most frequent tokens of at least ``min_len`` characters."""
-    tokens = df.select(F.explode(tokenizer(F.col(text_col))).alias("token")) \
-        .where(F.length("token") >= min_len)
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    tokens = df.select(F.explode(tokenizer(F.col(text_col))).alias("token"))
+    return count_tokens(tokens, top, min_len)
+
+
+HAN_RUN = r"(\p{IsHan}+)"
+OTHER_RUN = r"([\p{L}\p{Nd}&&[^\p{IsHan}]]+)"
+MAX_WORD = 4
+
+
+def han_dictionary(df: DataFrame, key_col: str, text_col: str, min_texts: int = 2,
+                   max_word: int = MAX_WORD) -> DataFrame:
+    """Words ``(word)``: Han strings of 2 to ``max_word`` characters found in at least ``min_texts`` texts."""
+    runs = df.select(key_col, F.explode(F.regexp_extract_all(F.coalesce(col_of(text_col), F.lit("")),
+                                                             F.lit(HAN_RUN), 1)).alias("run"))
+    grams = runs.select(key_col, F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(2), F.lit(max_word)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length("run") - n + 1, F.lit(0))),
+                              lambda i: F.substr(F.col("run"), i, n))))).alias("word"))
+    grams = grams.where(F.length("word") >= 2)
+    return grams.groupBy("word").agg(F.countDistinct(key_col).alias("texts")) \
+        .where(F.col("texts") >= min_texts).select("word")
+
+
+def segmented_tokens(df: DataFrame, key_col: str, text_col: str, dictionary: DataFrame,
+                     max_word: int = MAX_WORD) -> DataFrame:
+    """``(key, token)``: Han runs cut by forward maximum matching against ``dictionary``, other runs lower-cased.
+
+    At each position the longest dictionary word starting there is taken, else
+    one character.  The matches of a run are looked up with a join, and the
+    left-to-right walk is a built-in ``aggregate`` over the run's positions.
+    """
+    runs = df.select(key_col, F.posexplode(F.regexp_extract_all(F.coalesce(col_of(text_col), F.lit("")),
+                                                                F.lit(HAN_RUN), 1)).alias("run_no", "run"))
+    cands = runs.select(key_col, "run_no", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(0), F.length("run") - 1),
+        lambda i: F.transform(F.sequence(F.lit(2), F.lit(max_word)),
+                              lambda n: F.struct(i.alias("start"), n.alias("len"),
+                                                 F.substr(F.col("run"), i + 1, n).alias("word")))))).alias("c"))
+    cands = cands.select(key_col, "run_no", "c.start", "c.len", "c.word") \
+        .where(F.length("word") == F.col("len"))
+    hits = cands.join(dictionary, "word", "left_semi") \
+        .groupBy(key_col, "run_no", "start").agg(F.max("len").alias("len"))
+    longest = hits.groupBy(key_col, "run_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("start", "len"))).alias("m"))
+    walk = runs.join(longest, [key_col, "run_no"], "left")
+
+    def step(acc, i):
+        n = F.coalesce(F.try_element_at(F.col("m"), i), F.lit(1))
+        moved = F.struct((i + n).alias("next"),
+                         F.array_append(acc["words"], F.substr(F.col("run"), i + 1, n)).alias("words"))
+        return F.when(i == acc["next"], moved).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("words"))
+    words = F.aggregate(F.sequence(F.lit(0), F.length("run") - 1), start, step, lambda acc: acc["words"])
+    han = walk.select(key_col, F.explode(words).alias("token"))
+    other = df.select(key_col, F.explode(F.regexp_extract_all(F.coalesce(col_of(text_col), F.lit("")),
+                                                              F.lit(OTHER_RUN), 1)).alias("token"))
+    return han.unionByName(other.select(key_col, F.lower("token").alias("token")))
+
+
+def count_tokens(tokens: DataFrame, top: int = TOP_TERMS, min_len: int = 2) -> DataFrame:
+    """``(position, token, n)`` of the ``top`` most frequent tokens of at least ``min_len`` characters."""
+    counts = tokens.where(F.length("token") >= min_len).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     best = counts.orderBy(F.desc("n"), F.asc("token")).limit(top)
     w = Window.orderBy(F.desc("n"), F.asc("token"))
     return best.select(F.row_number().over(w).cast("int").alias("position"), "token", "n")

@@ -93,3 +93,16 @@ def test_bucket_numbers(spark):
     got = [(r[0], r[1]) for r in df.select(bucket_no("t"), F.unix_seconds(bucket_end(bucket_no("t")))).collect()]
     assert [g[0] for g in got] == [1, 1, 2, 0]
     assert got[0][1] == int(dt.datetime(2026, 1, 1, 0, 20, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_forward_maximum_matching(spark):
+    from inkline.operators.weights import han_dictionary, segmented_tokens
+    # Titles made up for the test: 图算法 and 研究 recur, so they become dictionary words.
+    df = spark.createDataFrame([(1, "图算法研究 Graph"), (2, "图算法 研究"), (3, "新图算法 研究法")], "id long, t string")
+    words = {r["word"] for r in han_dictionary(df, "id", "t").collect()}
+    assert {"图算法", "研究", "图算", "算法"} <= words and "新图" not in words
+    got = {}
+    for r in segmented_tokens(df, "id", "t", han_dictionary(df, "id", "t")).collect():
+        got.setdefault(r["id"], []).append(r["token"])
+    assert sorted(got[1]) == sorted(["图算法", "研究", "graph"])
+    assert sorted(got[3]) == sorted(["新", "图算法", "研究", "法"])
