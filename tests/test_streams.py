@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from stored_lines import lines_df
 from inkline.sources import dump as D
 from inkline.streaming import jobs as S
 

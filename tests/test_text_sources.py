@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import lines_df
+from stored_lines import lines_df
 from inkline.operators.relational import forward_fill
 from inkline.sources import dump as D
 from inkline.sources.edges import edge_line_rejects, read_edge_list
