@@ -3,7 +3,7 @@
 Each job takes ``(spark, root)``, ``root`` being the folder of stored tables,
 and returns a DataFrame.  Jobs that also write files (rank files, id sets,
 quarantine tables) write them under a new folder beneath the session's
-checkpoint folder and return what the contract of the job describes.
+checkpoint folder and return the rows the job is documented to produce.
 """
 
 from __future__ import annotations
