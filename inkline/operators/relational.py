@@ -118,16 +118,19 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     The rows are range-partitioned and sorted, checkpointed so the numbering is
     taken from one materialisation, then each row's position is its index in
     its partition plus the row count of the partitions before it.  Only the
-    per-partition counts (one row per partition) are broadcast.
+    per-partition counts (one small row per partition) reach the driver, and
+    their running sums go back as a map literal.
     """
     checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mid"))
     sorted_df = sorted_df.checkpoint(eager=True)
-    counts = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"))
-    out = sorted_df.join(F.broadcast(offsets), "__part")
+    counts = sorted(tuple(r) for r in sorted_df.groupBy("__part").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets += [F.lit(part).cast("int"), F.lit(total).cast("long")]
+        total += n
+    offset_of = F.create_map(*offsets) if offsets else F.create_map().cast("map<int,bigint>")
+    out = sorted_df.withColumn("__offset", F.try_element_at(offset_of, F.col("__part")))
     index_in_part = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
     return out.select(*df.columns, (F.col("__offset") + index_in_part + 1).cast("long").alias(name))
