@@ -84,6 +84,25 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
                       got.alias("delta"))
 
 
+def write_links(edges: DataFrame, verts: DataFrame, g: list[str], partitions: int) -> tuple[DataFrame, str | None]:
+    """Weighted edges plus one self row per vertex, stored for the rounds.
+
+    With more than one partition they form a table bucketed by ``(group, src)``
+    (returned with its catalog name, to drop after use); a single partition is
+    simply checkpointed.
+    """
+    spark = edges.sparkSession
+    all_links = (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
+                 .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
+                                           F.lit(0.0).alias("w"), F.lit(True).alias("self"))))
+    if partitions == 1:
+        return all_links.repartition(1).checkpoint(eager=True), None
+    name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
+    (all_links.write.bucketBy(partitions, *g, "src").sortBy(*g, "src")
+     .option("path", scratch_path(spark, "pagerank_links")).saveAsTable(name))
+    return spark.table(name), name
+
+
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[str] = (),
                    tol: float = TOLERANCE, reset: float = RESET, max_rounds: int = MAX_ROUNDS,
                    rounds_per_pass: int = ROUNDS_PER_PASS, partitions: int | None = None) -> DataFrame:
@@ -104,17 +123,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         most = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(1, min(most, -(-verts.count() // VERTICES_PER_PARTITION)))
 
-    all_links = (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
-                 .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
-                                           F.lit(0.0).alias("w"), F.lit(True).alias("self"))))
-    links_name = None
-    if partitions == 1:
-        links = all_links.repartition(1).checkpoint(eager=True)
-    else:
-        links_name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
-        (all_links.write.bucketBy(partitions, *g, "src").sortBy(*g, "src")
-         .option("path", scratch_path(spark, "pagerank_links")).saveAsTable(links_name))
-        links = spark.table(links_name)
+    links, links_name = write_links(edges, verts, g, partitions)
     state = (verts.select(*g, F.col("id").alias("src"), F.lit(reset).alias("rank"),
                           F.lit(reset).alias("delta"))
              .repartition(partitions, *g, "src").checkpoint(eager=True))

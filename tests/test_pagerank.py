@@ -112,3 +112,31 @@ def test_build_graph_counts_loops_on_both_sides(spark):
     g = {r["id"]: (r["out_degree"], r["in_degree"]) for r in build_graph(edges).collect()}
     assert g[3] == (2, 3)
     assert g[2] == (2, 3)
+
+
+def test_rounds_never_shuffle_the_links(spark):
+    import contextlib
+    import io
+
+    from inkline.operators.pagerank import _one_round, write_links
+
+    edges = fitted_edges(spark).withColumn("center", F.lit(56).cast("long"))
+    verts = graph_vertices(edges).withColumn("center", F.lit(56).cast("long"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links, name = write_links(edges, verts, ["center"], parts)
+    state = verts.select("center", F.col("id").alias("src"), F.lit(0.15).alias("rank"), F.lit(0.15).alias("delta"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _one_round(_one_round(state, links, ["center"], 0.01, 0.85), links, ["center"], 0.01, 0.85)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            plan.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    lines = buf.getvalue().splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and name in line]
+    assert len(scans) == 2
+    for i in scans:
+        above = lines[i - 1]
+        assert "Exchange" not in above
