@@ -106,7 +106,9 @@ class EgoGraphs:
 
     def _induced_edges(self) -> DataFrame:
         leaving = join_small(self.edges, self.ids.withColumnRenamed("id", "src"), "src")
-        inside = leaving.join(self.ids.withColumnRenamed("id", "dst"), ["center", "dst"], "left_semi")
+        # Keyed on dst, where citation skew lives: broadcast when the id sets are proven small,
+        # otherwise a shuffled semi-join that AQE can split on a hot key.
+        inside = join_small(leaving, self.ids.withColumnRenamed("id", "dst"), ["center", "dst"], "left_semi")
         return inside.groupBy("center", "src", "dst").agg(F.count(F.lit(1)).alias("edges"))
 
     def sizes(self) -> DataFrame:

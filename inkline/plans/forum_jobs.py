@@ -122,7 +122,7 @@ def topic_report_job(spark: SparkSession, root: str, report_date: dt.date | None
     report = run.report().persist(StorageLevel.MEMORY_AND_DISK)
     out = scratch_path(spark, "topic_report")
     quarantine(run.rejects(), f"{out}/rejects")
-    day = (report_date or dt.date.today()).isoformat()
+    day = (report_date or dt.datetime.now(dt.timezone.utc).date()).isoformat()
     overwrite_partition(T.report_order(report.withColumn("report_date", F.lit(day))), f"{out}/report",
                         "report_date")
     T.topic_counts(run.groups, run.plan, report).write.parquet(f"{out}/counts")

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_lines_per_key(df: DataFrame, key: str, order: list[Column | str], line: Column, path: str,
+def write_lines_per_key(df: DataFrame, key: str, order: list[str], line: Column, path: str,
                         line_sep: str | None = None, mode: str = "errorifexists") -> None:
     """One text file per ``key`` value under ``path/<key>=<value>/``, lines in ``order``."""
-    out = (df.select(key, *[c for c in order if isinstance(c, str) and c != key],
-                     line.alias("value"))
+    out = (df.select(key, *[c for c in order if c != key], line.alias("value"))
            .repartition(key)
            .sortWithinPartitions(key, *order)
            .select(key, "value"))

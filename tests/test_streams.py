@@ -63,3 +63,21 @@ def test_bucket_stream_routes_by_creation_time(spark, tmp_dir):
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and rows[0]["batch_no"] == 2
     assert rows[0]["window_start"].replace(tzinfo=dt.timezone.utc) == T0 + 20 * minute
+
+
+def test_topic_page_stream_restarts_without_repeats(spark, tmp_dir):
+    # Two topic pages made up for the test; the second lands after a restart.
+    page = ('<div class="topic-doc"><h3><span>u</span><span>{t}</span></h3>'
+            '<div class="topic-content">body {n}</div></div>')
+    land, out, ckpt = (os.path.join(tmp_dir, p) for p in ("land", "out", "ckpt"))
+    rows = [(1, "/t/1", T0, page.format(t="2026-01-02 03:04:05", n=1)),
+            (2, "/t/2", T0, page.format(t="2026-02-30 03:04:05", n=2)),
+            (3, "/t/3", T0, page.format(t="2026-1-2 3:4:5", n=3))]
+    schema = "page_id long, url string, fetched_at timestamp, html string"
+    for phase in (rows[:2], rows[2:]):
+        spark.createDataFrame(phase, schema).coalesce(1).write.mode("append").parquet(land)
+        S.topic_details_stream(spark, land, out, ckpt).awaitTermination()
+    details = sorted((r["page_id"], r["detail"]) for r in spark.read.parquet(os.path.join(out, "details")).collect())
+    assert details == [(1, "body 1"), (3, "body 3")]
+    rejects = [(r["page_id"], r["reason"]) for r in spark.read.parquet(os.path.join(out, "rejects")).collect()]
+    assert rejects == [(2, "bad_time")]
