@@ -38,6 +38,7 @@ def load_numbered_docs(lines: DataFrame, store: str, rejects: str) -> DataFrame:
 
 
 def numbered_docs_load(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered title and detail files paired into documents and appended to a new store."""
     out = scratch_path(spark, "numbered_docs")
     return load_numbered_docs(read_table(spark, root, "numbered_lines"), f"{out}/store", f"{out}/rejects")
 

@@ -32,14 +32,17 @@ def _dump(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dump_line_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every dump line with its tag and payload."""
     return D.dump_line_tags(_dump(spark, root))
 
 
 def dump_current_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every dump line with the latest paper id and title at or before it in its file."""
     return D.dump_current_ids(_dump(spark, root))
 
 
 def citation_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Citation lines of the dump that cannot become an edge, with the reason."""
     return D.citation_line_rejects(_dump(spark, root))
 
 
@@ -117,6 +120,7 @@ def label_weights_job(spark: SparkSession, root: str, center: int = DEFAULT_CENT
 
 
 def label_weights_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Word-cloud labels, weights and sizes for every requested neighbourhood."""
     titled = _titled_requests(spark, root, centers_of(spark, root))
     return label_weights(titled).select("center", "label", "weight", "size")
 

@@ -67,11 +67,13 @@ class ForumRun:
 
 
 def page_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Listing pages to read per group, with the stored fetch of each."""
     groups, listing, _ = _tables(spark, root)
     return T.page_plan(groups, listing)
 
 
 def crawl_keywords_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's filter and exclusion settings as keyword lists."""
     return T.crawl_keywords(read_table(spark, root, "crawl_groups"))
 
 
@@ -92,6 +94,7 @@ def extract_topic_details_job(spark: SparkSession, root: str, tz: str = TZ) -> D
 
 
 def topic_page_rejects_job(spark: SparkSession, root: str, tz: str = TZ) -> DataFrame:
+    """Topic pages whose post time or detail cannot be extracted, with the reason."""
     return H.topic_page_rejects(read_table(spark, root, "topic_pages"), tz)
 
 
@@ -105,12 +108,14 @@ def join_topic_details_job(spark: SparkSession, root: str, tz: str = TZ) -> Data
 
 
 def keyword_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    """Planned topics holding any of their group's filter keywords (all if it has none)."""
     run = ForumRun(spark, root)
     kept = T.keyword_filter(run.topics(), run.keywords, "filter_list")
     return kept.select("group_name", "page_id", "pos", "title", "link", "detail")
 
 
 def exclude_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    """Planned topics without any of their group's exclusion keywords."""
     run = ForumRun(spark, root)
     kept = T.keyword_filter(run.topics(), run.keywords, "exclude_list", keep_matches=False)
     return kept.select("group_name", "page_id", "pos", "title", "link", "detail")
@@ -130,15 +135,18 @@ def topic_report_job(spark: SparkSession, root: str, report_date: dt.date | None
 
 
 def topics_global_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The topic report with links de-duplicated across all pages of a group."""
     return ForumRun(spark, root).report(scope="global")
 
 
 def topic_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Report topics per planned page and per group."""
     run = ForumRun(spark, root)
     return T.topic_counts(run.groups, run.plan, run.report())
 
 
 def newest_topics_job(spark: SparkSession, root: str) -> DataFrame:
+    """All groups' report topics numbered newest first, ties in crawl order."""
     return T.newest_topics(ForumRun(spark, root).report())
 
 
@@ -157,6 +165,7 @@ def write_numbered_files(lines: DataFrame, path: str) -> None:
 
 
 def write_numbered_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report written as paired numbered title and detail files per group."""
     lines = numbered_lines_of(ForumRun(spark, root).report()).persist(StorageLevel.MEMORY_AND_DISK)
     write_numbered_files(lines, scratch_path(spark, "numbered_text"))
     return lines

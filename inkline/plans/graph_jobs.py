@@ -33,6 +33,7 @@ def read_edge_list_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edge_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Edge-list lines that are neither edges nor comments or blanks, with the reason."""
     return edge_line_rejects(read_table(spark, root, "edge_lines"))
 
 
@@ -44,10 +45,12 @@ def read_title_map_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_graph_job(spark: SparkSession, root: str) -> DataFrame:
+    """Vertex table of the citation graph with out- and in-degrees, repeats and loops counted."""
     return G.build_graph(edges_of(spark, root))
 
 
 def citation_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per cited paper: citing edges and distinct citing papers."""
     return G.citation_counts(edges_of(spark, root))
 
 
@@ -56,35 +59,43 @@ def _ego(spark: SparkSession, root: str) -> G.EgoGraphs:
 
 
 def out_neighbors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Papers cited by each requested paper."""
     return _ego(spark, root).hop1
 
 
 def edge_multiplicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested paper and cited paper: the number of edge lines between them."""
     return _ego(spark, root).multiplicity
 
 
 def second_neighbors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Papers cited by any paper a requested paper cites."""
     return _ego(spark, root).hop2
 
 
 def second_hop_only_job(spark: SparkSession, root: str) -> DataFrame:
+    """Second-hop ids that are not first-hop ids of the same requested paper."""
     ego = _ego(spark, root)
     return G.except_ids(ego.hop2, ego.hop1)
 
 
 def ego_vertices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ids within two outgoing citations of each requested paper, the paper included."""
     return _ego(spark, root).ids
 
 
 def induced_vertices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Graph vertices inside each requested paper's two-hop set."""
     return _ego(spark, root).vertices
 
 
 def induced_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Edges with both ends in each requested paper's two-hop set, with multiplicity."""
     return _ego(spark, root).induced_edges
 
 
 def ego_neighbourhood_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested paper: hop-1, hop-2, id set, subgraph vertex and edge counts."""
     return _ego(spark, root).sizes()
 
 
@@ -112,6 +123,7 @@ def ego_pagerank_requests(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 
 def ego_top5_requests(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The five best-ranked papers of every requested neighbourhood."""
     ranked, _ = rank_neighbourhoods(edges_of(spark, root), centers_of(spark, root))
     return ranked.where(F.col("position") <= k).select("center", "position", "id", "rank")
 
