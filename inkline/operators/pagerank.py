@@ -119,15 +119,14 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
     damp = 1.0 - reset
 
     verts = vertices.select(*g, "id").distinct().checkpoint(eager=True)
+    n_verts = verts.count()
     if partitions is None:
         most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(most, -(-verts.count() // VERTICES_PER_PARTITION)))
+        partitions = max(1, min(most, -(-n_verts // VERTICES_PER_PARTITION)))
 
     links, links_name = write_links(edges, verts, g, partitions)
-    state = (verts.select(*g, F.col("id").alias("src"), F.lit(reset).alias("rank"),
-                          F.lit(reset).alias("delta"))
-             .repartition(partitions, *g, "src").checkpoint(eager=True))
-    senders = state.where(F.col("delta") > tol).count()
+    state = verts.select(*g, F.col("id").alias("src"), F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+    senders = n_verts if reset > tol else 0
     rounds = 0
     while senders > 0:
         if rounds >= max_rounds:
