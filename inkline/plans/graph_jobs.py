@@ -8,6 +8,7 @@ checkpoint folder and return the rows the job is documented to produce.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from inkline.operators.relational import join_small, rank_order
 from inkline.plans.common import attach_titles, centers_of, edges_of, one_center, rank_neighbourhoods
 from inkline.session import scratch_path
 from inkline.sinks.files import quarantine, write_id_sets, write_rank_files
-from inkline.sources.edges import edge_line_rejects, read_edge_list
+from inkline.sources.edges import classify_edge_lines, edge_line_rejects
 from inkline.sources.tables import read_table
 from inkline.sources.textfiles import read_id_sets, read_rank_files
 from inkline.sources.titles import read_title_map, title_map_rejects
@@ -27,9 +28,11 @@ DEFAULT_CENTER = 42
 
 def read_edge_list_job(spark: SparkSession, root: str) -> DataFrame:
     """Edges ``(file, line_no, src, dst)`` of the edge-list text; malformed lines quarantined."""
-    lines = read_table(spark, root, "edge_lines")
-    quarantine(edge_line_rejects(lines), scratch_path(spark, "edge_line_rejects"))
-    return read_edge_list(lines)
+    lines = classify_edge_lines(read_table(spark, root, "edge_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine(lines.where(~F.col("kind").isin("edge", "skip"))
+               .select("file", "line_no", F.col("kind").alias("reason"), "value"),
+               scratch_path(spark, "edge_line_rejects"))
+    return lines.where(F.col("kind") == "edge").select("file", "line_no", "src", "dst")
 
 
 def edge_line_rejects_job(spark: SparkSession, root: str) -> DataFrame:

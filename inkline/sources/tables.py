@@ -11,11 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inkline.functions.text import col_of
 
-# Tables of the citation-graph jobs.
-GRAPH_TABLES = ("dump_lines", "edge_lines", "title_lines", "rank_requests")
-# Tables of the forum jobs.
-FORUM_TABLES = ("crawl_groups", "listing_pages", "topic_pages", "numbered_lines", "store_docs")
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
