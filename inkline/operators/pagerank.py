@@ -17,7 +17,10 @@ independent graph; state is keyed by ``(group, id)``.
 Execution.  Repeated edges are merged into one weighted edge, and every
 vertex gets a self row, so a round is one join of the state with the links
 followed by one aggregate on the target: the state is read once per round
-and rounds chain linearly in one plan.  Links are hash-partitioned by
+and rounds chain linearly in one plan.  The state holds only the vertices
+touched in the current pass: at the end of a pass their received deltas are
+set aside, only the senders go on, and a vertex's rank is the reset value
+plus all deltas it received, so late rounds move only the active frontier.  Links are hash-partitioned by
 ``(group, src)`` once, into a table bucketed by ``(group, src)`` under the
 checkpoint folder, with one bucket per 250,000 vertices up to
 ``spark.sql.shuffle.partitions`` (a graph small enough for one bucket is just
@@ -67,21 +70,22 @@ def weighted_edges(edges: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
 
 
 def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, damp: float) -> DataFrame:
-    """One round as a single join and aggregate, so rounds chain without re-reading the state.
-
-    ``links`` holds every weighted edge plus one self row per vertex; the self
-    row carries the vertex's rank forward, edges carry messages from senders.
-    Adding zeros keeps the sums exact, so a round after convergence changes
-    nothing.
+    """One round as a single join and aggregate over the vertices touched in this pass.
+
+    ``state`` holds ``(group..., src, acc, delta)``: the deltas a vertex has
+    received in this pass and its latest delta.  ``links`` holds every weighted
+    edge plus one self row per vertex; the self row carries ``acc`` forward,
+    edges carry messages from senders.  A vertex that receives its first
+    message joins the state.  Adding zeros keeps the sums exact, so a round
+    after convergence changes nothing.
     """
     j = state.join(links, [*g, "src"])
     j = j.where(F.col("self") | (F.col("delta") > tol))
-    carried = F.when(F.col("self"), F.col("rank")).otherwise(F.lit(0.0))
+    carried = F.when(F.col("self"), F.col("acc")).otherwise(F.lit(0.0))
     message = F.when(F.col("self"), F.lit(0.0)).otherwise(F.col("delta") * F.col("w"))
-    agg = j.groupBy(*g, "dst").agg(F.sum(carried).alias("rank"), F.sum(message).alias("s"))
+    agg = j.groupBy(*g, "dst").agg(F.sum(carried).alias("acc"), F.sum(message).alias("s"))
     got = F.lit(damp) * F.col("s")
-    return agg.select(*g, F.col("dst").alias("src"), (F.col("rank") + got).alias("rank"),
-                      got.alias("delta"))
+    return agg.select(*g, F.col("dst").alias("src"), (F.col("acc") + got).alias("acc"), got.alias("delta"))
 
 
 def write_links(edges: DataFrame, verts: DataFrame, g: list[str], partitions: int) -> tuple[DataFrame, str | None]:
@@ -125,8 +129,9 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         partitions = max(1, min(most, -(-n_verts // VERTICES_PER_PARTITION)))
 
     links, links_name = write_links(edges, verts, g, partitions)
-    state = verts.select(*g, F.col("id").alias("src"), F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+    state = verts.select(*g, F.col("id").alias("src"), F.lit(0.0).alias("acc"), F.lit(reset).alias("delta"))
     senders = n_verts if reset > tol else 0
+    received: list[DataFrame] = []
     rounds = 0
     while senders > 0:
         if rounds >= max_rounds:
@@ -135,9 +140,15 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         for _ in range(rounds_per_pass):
             step = _one_round(step, links, g, tol, damp)
         rounds += rounds_per_pass
-        state = step.checkpoint(eager=True)
-        senders = state.where(F.col("delta") > tol).count()
-    ranks = state.select(*g, F.col("src").alias("id"), "rank")
+        done = step.checkpoint(eager=True)
+        received.append(done.where(F.col("acc") != 0).select(*g, "src", "acc"))
+        state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), "delta")
+        senders = state.count()
+    gained = verts.select(*g, F.col("id").alias("src"), F.lit(0.0).alias("acc"))
+    for part in received:
+        gained = gained.unionByName(part)
+    ranks = gained.groupBy(*g, F.col("src").alias("id")).agg(
+        (F.lit(reset) + F.sum("acc")).alias("rank"))
     if g:
         totals = ranks.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"), F.sum("rank").alias("__total"))
         out = ranks.join(totals, g).select(

@@ -124,7 +124,7 @@ def test_rounds_never_shuffle_the_links(spark):
     verts = graph_vertices(edges).withColumn("center", F.lit(56).cast("long"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links, name = write_links(edges, verts, ["center"], parts)
-    state = verts.select("center", F.col("id").alias("src"), F.lit(0.15).alias("rank"), F.lit(0.15).alias("delta"))
+    state = verts.select("center", F.col("id").alias("src"), F.lit(0.0).alias("acc"), F.lit(0.15).alias("delta"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = _one_round(_one_round(state, links, ["center"], 0.01, 0.85), links, ["center"], 0.01, 0.85)
