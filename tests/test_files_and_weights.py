@@ -106,3 +106,9 @@ def test_forward_maximum_matching(spark):
         got.setdefault(r["id"], []).append(r["token"])
     assert sorted(got[1]) == sorted(["图算法", "研究", "graph"])
     assert sorted(got[3]) == sorted(["新", "图算法", "研究", "法"])
+
+
+def test_gbk_check_rejects_unencodable_titles(spark):
+    from inkline.plans.dump_jobs import _gbk_encodable
+    df = spark.createDataFrame([("图算法",), ("plain",), ("emoji \U0001F600",), ("",), ("鿿",)], "t string")
+    assert [r[0] for r in df.select(_gbk_encodable("t")).collect()] == [True, True, False, True, False]
