@@ -126,7 +126,8 @@ def label_weights_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 @F.pandas_udf(BooleanType())
-def _gbk_encodable(s: pd.Series) -> pd.Series:
+def gbk_encodable(s: pd.Series) -> pd.Series:
+    """Whether each text can be written in GBK (a vectorised check over an Arrow batch)."""
     def ok(t):
         try:
             t.encode("gbk")
@@ -146,7 +147,7 @@ def read_titled_ranks_gbk(spark: SparkSession, root: str) -> DataFrame:
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     titled = _titled_requests(spark, root, centers_of(spark, root)).withColumn(
-        "__ok", _gbk_encodable(F.col("title"))).persist(StorageLevel.MEMORY_AND_DISK)
+        "__ok", gbk_encodable(F.col("title"))).persist(StorageLevel.MEMORY_AND_DISK)
     out = scratch_path(spark, "titled_gbk")
     quarantine(titled.where(~F.col("__ok")).select("center", "id", F.lit("not_gbk").alias("reason"), "title"),
                f"{out}/rejects")

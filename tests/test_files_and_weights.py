@@ -109,6 +109,6 @@ def test_forward_maximum_matching(spark):
 
 
 def test_gbk_check_rejects_unencodable_titles(spark):
-    from inkline.plans.dump_jobs import _gbk_encodable
+    from inkline.plans.dump_jobs import gbk_encodable
     df = spark.createDataFrame([("图算法",), ("plain",), ("emoji \U0001F600",), ("",), ("鿿",)], "t string")
-    assert [r[0] for r in df.select(_gbk_encodable("t")).collect()] == [True, True, False, True, False]
+    assert [r[0] for r in df.select(gbk_encodable("t")).collect()] == [True, True, False, True, False]
