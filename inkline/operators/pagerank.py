@@ -69,7 +69,8 @@ def weighted_edges(edges: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     return mult.join(deg, [*g, "src"]).select(*g, "src", "dst", (F.col("n") / F.col("deg")).alias("w"))
 
 
-def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, damp: float) -> DataFrame:
+def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, damp: float,
+               partitions: int = 0) -> DataFrame:
     """One round as a single join and aggregate over the vertices touched in this pass.
 
     ``state`` holds ``(group..., src, acc, delta)``: the deltas a vertex has
@@ -81,6 +82,10 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
     """
     j = state.join(links, [*g, "src"])
     j = j.where(F.col("self") | (F.col("delta") > tol))
+    if partitions == 1:
+        # The whole state fits one partition, so aggregate there instead of fanning out to
+        # spark.sql.shuffle.partitions tiny partitions every round.
+        j = j.repartition(1, *g, "dst")
     carried = F.when(F.col("self"), F.col("acc")).otherwise(F.lit(0.0))
     message = F.when(F.col("self"), F.lit(0.0)).otherwise(F.col("delta") * F.col("w"))
     agg = j.groupBy(*g, "dst").agg(F.sum(carried).alias("acc"), F.sum(message).alias("s"))
@@ -138,7 +143,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
             raise RoundLimitError(f"PageRank still had {senders} senders after {rounds} rounds")
         step = state
         for _ in range(rounds_per_pass):
-            step = _one_round(step, links, g, tol, damp)
+            step = _one_round(step, links, g, tol, damp, partitions)
         rounds += rounds_per_pass
         done = step.checkpoint(eager=True)
         received.append(done.where(F.col("acc") != 0).select(*g, "src", "acc"))
