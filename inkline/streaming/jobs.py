@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from inkline.functions.time import bucket_end, bucket_no, bucket_start
+import datetime as dt
+
+from inkline.functions.time import BUCKET_ORIGIN, BUCKET_WIDTH, bucket_end, bucket_no, bucket_start
 from inkline.sources import dump as D
 from inkline.sources import html as H
 
@@ -88,17 +90,21 @@ def topic_details_stream(spark: SparkSession, source: str, out: str, checkpoint:
     return _trigger(writer, trigger).start()
 
 
-def with_buckets(docs: DataFrame) -> DataFrame:
-    """Adds ``batch_no``, ``window_start`` and ``window_end`` of each document's 20-minute bucket."""
-    b = bucket_no("created_at")
+def with_buckets(docs: DataFrame, origin: dt.datetime = BUCKET_ORIGIN, width: dt.timedelta = BUCKET_WIDTH,
+                 ts: str = "created_at") -> DataFrame:
+    """Adds ``batch_no``, ``window_start`` and ``window_end`` of each document's bucket (20 minutes by default)."""
+    b = bucket_no(ts, origin, width)
     return docs.select("*", b.alias("batch_no")).select(
-        "*", bucket_start("batch_no").alias("window_start"), bucket_end("batch_no").alias("window_end"))
+        "*", bucket_start("batch_no", origin, width).alias("window_start"),
+        bucket_end("batch_no", origin, width).alias("window_end"))
 
 
 def bucket_collections_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                              trigger: str | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
+                              trigger: str | None = None, files_per_trigger: int | None = None,
+                              origin: dt.datetime = BUCKET_ORIGIN,
+                              width: dt.timedelta = BUCKET_WIDTH) -> StreamingQuery:
     """Documents written to ``out/batch_no=<n>`` by creation time, exactly once."""
-    stream = with_buckets(_source(spark, source, STORE_DOC_SCHEMA, files_per_trigger))
+    stream = with_buckets(_source(spark, source, STORE_DOC_SCHEMA, files_per_trigger), origin, width)
     writer = (stream.select("oid", "id", "batch_no", "window_start", "window_end").writeStream
               .format("parquet").partitionBy("batch_no").option("path", out)
               .option("checkpointLocation", checkpoint))
@@ -106,8 +112,9 @@ def bucket_collections_stream(spark: SparkSession, source: str, out: str, checkp
 
 
 def title_export_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        trigger: str | None = EXPORT_EVERY,
-                        files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                        trigger: str | None = EXPORT_EVERY, files_per_trigger: int | None = None,
+                        origin: dt.datetime = BUCKET_ORIGIN,
+                        width: dt.timedelta = BUCKET_WIDTH) -> tuple[StreamingQuery, StreamingQuery]:
     """Each batch's titles as UTF-8 text with CR LF endings under ``out/text/batch_no=<n>``.
 
     A second query on the same source records which document produced which
@@ -115,7 +122,7 @@ def title_export_stream(spark: SparkSession, source: str, out: str, checkpoint:
     exactly once; an empty micro-batch writes nothing.  The default trigger
     fires every 20 minutes; ``trigger=None`` drains what has landed and stops.
     """
-    docs = with_buckets(_source(spark, source, STORE_DOC_SCHEMA, files_per_trigger))
+    docs = with_buckets(_source(spark, source, STORE_DOC_SCHEMA, files_per_trigger), origin, width)
     exported = docs.select("oid", "batch_no", F.coalesce("title", F.lit("null")).alias("line"))
     text = (exported.select(F.col("line").alias("value"), "batch_no").writeStream.format("text")
             .option("lineSep", "\r\n").partitionBy("batch_no").option("path", f"{out}/text")
