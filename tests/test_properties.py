@@ -75,3 +75,23 @@ def test_edge_lines_are_edges_skips_or_rejects(spark, lines):
             assert rejects[n] == "not_integer"
         else:
             assert edges[n] == (as_int(f[0]), as_int(f[1]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 50), st.sampled_from([0.5, 1.25, 1.25000000001, 2.0])),
+                min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])),
+       st.integers(min_value=1, max_value=7))
+def test_positions_equal_a_plain_sort(spark, rows, parts):
+    from pyspark.sql import functions as F
+
+    from inkline.operators.relational import global_positions, rank_order, spread_group_positions
+
+    df = spark.createDataFrame(rows, "center long, id long, rank double").repartition(parts)
+    got = {(r["center"], r["id"]): r["position"] for r in spread_group_positions(df, ["center"], rank_order()).collect()}
+    for c in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == c), key=lambda r: (-round(r[2], 9), r[1]))
+        assert [got[(c, r[1])] for r in ordered] == list(range(1, len(ordered) + 1))
+    everything = global_positions(df, [F.col("center").asc(), *rank_order()]).orderBy("position").collect()
+    assert [r["position"] for r in everything] == list(range(1, len(rows) + 1))
+    assert [(r["center"], r["id"]) for r in everything] == \
+        [(r[0], r[1]) for r in sorted(rows, key=lambda r: (r[0], -round(r[2], 9), r[1]))]
