@@ -140,3 +140,12 @@ def test_rounds_never_shuffle_the_links(spark):
     for i in scans:
         above = lines[i - 1]
         assert "Exchange" not in above
+
+
+def test_flagship_for_a_paper_outside_the_graph_is_empty(spark):
+    import os
+
+    from inkline.plans.graph_jobs import ego_pagerank_top5, graph_view_nodes
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert ego_pagerank_top5(spark, root, center=999999999999).count() == 0
+    assert graph_view_nodes(spark, root, center=999999999999).count() == 0
