@@ -108,8 +108,12 @@ class Chunk:
         return np.diff(running(word_values)[self.first])
 
 
-def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, white: np.ndarray = WHITE) -> Iterator[Chunk]:
-    """Cut a column of texts into chunks of whole texts; null counts as empty."""
+def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, white: np.ndarray = WHITE,
+           fold: np.ndarray | None = None) -> Iterator[Chunk]:
+    """Cut a column of texts into chunks of whole texts; null counts as empty.
+
+    ``white`` marks the bytes between words; ``fold`` replaces bytes first, such as capitals.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -122,7 +126,8 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, white: np.ndarray = WH
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + max_bytes, "right")) - 1)
         to = min(to, len(texts))
-        yield Chunk(data[bounds[at]: bounds[to]], bounds[at: to + 1] - bounds[at], at, white)
+        part = data[bounds[at]: bounds[to]]
+        yield Chunk(part if fold is None else fold[part], bounds[at: to + 1] - bounds[at], at, white)
         at = to
 
 
