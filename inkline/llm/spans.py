@@ -23,13 +23,13 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.xxhash64(id_col, text_col).alias("row_key"))
 
 
-def join_places(docs: DataFrame, places: DataFrame, on: str, list_col: str, how: str) -> DataFrame:
+def join_places(docs: DataFrame, places: DataFrame, on: str, list_col: str, how: str, item_bytes: int = 16) -> DataFrame:
     """Join documents with a checkpointed table of a list for each document.
 
     The table is broadcast if its measured size allows; else the planner shuffles both sides.
     """
     rows, items = places.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size(list_col)), F.lit(0))).first()
-    return docs.join(F.broadcast(places) if 64 * rows + 16 * items <= BROADCAST_BYTES else places, on, how)
+    return docs.join(F.broadcast(places) if 64 * rows + item_bytes * items <= BROADCAST_BYTES else places, on, how)
 
 
 def gather(found: DataFrame, key: str, *cols: str) -> DataFrame:
