@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from inkline.llm.components import components
 from inkline.llm.rolling import chunks, found_twice, mix
+from inkline.operators.relational import join_small
 from inkline.session import checkpoint_root
 from inkline.sources.tables import read_table
 
@@ -154,27 +155,50 @@ def _links(by_band: DataFrame, docs: DataFrame) -> DataFrame:
         n_heads *= 4
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, class_id`` of every document; a class is named by its smallest id.
+#: A text with a word; others are never linked to anything.
+WITH_WORD = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]"
 
-    Classes join documents over chains of similarity 0.8 or more.  Rows with equal texts are always in
-    one class; documents without a word, null ones too, are classes of their own.  Rows that repeat an id
-    are kept.  A null id is never chosen as a name unless the whole class has none.
-    """
+
+def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, row_key, alone, class_key`` of every row; ``alone`` rows have no words."""
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("row_key", F.xxhash64("text"))
     # One row stands for all equal texts.
     bands = docs.select("row_key", "text").mapInArrow(_bands, "row_key long, bands array<long>")
     bands = bands.groupBy("row_key").agg(F.first("bands").alias("bands")).checkpoint()
-    by_band = bands.select("row_key", F.explode("bands").alias("band"))
-    links = _links(by_band, docs)
+    links = _links(bands.select("row_key", F.explode("bands").alias("band")), docs)
     classes = components(links).select(F.col("id").alias("row_key"), F.col("class_id").alias("class_key"))
-    # Texts without a word are in no band: each such row is its own class.
-    alone = F.when(~F.coalesce(F.col("text").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]"), F.lit(False)), F.col("doc_id"))
-    members = docs.select("doc_id", "row_key", alone.alias("alone"), alone.isNotNull().alias("is_alone")) \
+    return docs.select("doc_id", "row_key", (~F.coalesce(F.col("text").rlike(WITH_WORD), F.lit(False))).alias("alone")) \
         .join(classes, "row_key", "left").withColumn("class_key", F.coalesce("class_key", "row_key"))
-    names = members.groupBy("class_key").agg(F.min("doc_id").alias("name"))
-    return members.join(names, "class_key").select("doc_id", F.when(F.col("is_alone"), F.col("alone")).otherwise(F.col("name")).alias("class_id"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, class_id`` of every document; a class is named by its smallest id.
+
+    Classes join documents over chains of similarity 0.8 or more.  Rows with equal texts are always in
+    one class; documents without a word, null ones too, are classes of their own.  Rows that repeat an id
+    are kept.  A null id is never chosen as a name unless the whole class has none.
+    """
+    members = _members(docs, id_col, text_col)
+    names = members.where("not alone").groupBy("class_key").agg(F.min("doc_id").alias("name"))
+    return members.join(names, "class_key", "left").select("doc_id", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("name")).alias("class_id"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest id of each near-duplicate class, with all their columns.
+
+    A null id counts as the largest.  Of rows that repeat both id and text one stays.  Documents without a word all stay.
+    """
+    rows = _members(docs, id_col, text_col).where("not alone").groupBy("class_key", "doc_id", "row_key").agg(F.count(F.lit(1)).alias("n"))
+    first = rows.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n")).alias("first"))
+    # Named apart from whatever columns the documents bring.
+    key, n = "__near_key", "__near_n"
+    first = first.select(F.xxhash64("first.doc_id", "first.row_key").alias(key), F.col("first.n").alias(n)).checkpoint()
+    keyed = docs.withColumn(key, F.xxhash64(id_col, F.xxhash64(text_col)))
+    kept = join_small(keyed, first, key)
+    once = kept.where(F.col(n) == 1).unionByName(kept.where(F.col(n) > 1).dropDuplicates([key]))
+    wordless = docs.where(~F.coalesce(F.col(text_col).rlike(WITH_WORD), F.lit(False)))
+    return once.select(*docs.columns).unionByName(wordless)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

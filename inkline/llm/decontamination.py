@@ -86,6 +86,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                         F.coalesce(items, F.array().cast("array<string>")).alias("items"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, with all their columns."""
+    key = "__hit_key"  # named apart from whatever columns the documents bring
+    hits = benchmark_hits(docs.select(F.xxhash64(id_col, text_col).alias(key), text_col), benchmark, key, text_col)
+    hit = hits.where("n_hit > 0").select(F.col("doc_id").alias(key)).distinct().checkpoint()
+    return join_small(docs.withColumn(key, F.xxhash64(id_col, text_col)), hit, key, "left_anti").select(*docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document come from benchmark items, and from which."""
     hits = benchmark_hits(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -178,7 +178,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     return pack(token_pieces(docs, tokenizer_path, id_col, text_col).checkpoint())
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document packed into training sequences of at most 4,096 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, sf_dir, "documents"), path)
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path())

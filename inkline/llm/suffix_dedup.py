@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkline.llm.induced_sort import sorted_suffixes
-from inkline.llm.rolling import Chunk, chunks, mix
+from inkline.llm.rolling import Chunk, chunks, found_twice, mix
 from inkline.llm.spans import gather, join_places, keyed, list_column
 from inkline.sources.tables import read_table
 
@@ -35,10 +35,13 @@ BREAK, END = b"\x01", b"\x00"
 
 
 def _segments(chunk: Chunk) -> tuple[np.ndarray, ...]:
-    """``run, row, start, n``: stretches of ``n`` strings of 200 bytes with the same smallest run."""
+    """``run, row, start, n, inner``: stretches of ``n`` strings of 200 bytes with the same smallest run.
+
+    ``inner`` marks those that hold the run twice, so that a string may repeat inside them.
+    """
     n_strings = len(chunk.data) - LENGTH + 1
     if n_strings <= 0:
-        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, np.zeros(0, bool))
     at = np.arange(len(chunk.data) - RUN + 1)
     runs = chunk.bytes_hash.of(at, at + RUN)
     # The minimum of a window is that of the end of one block and the beginning of the next.
@@ -55,20 +58,32 @@ def _segments(chunk: Chunk) -> tuple[np.ndarray, ...]:
     new[1:] &= ~inside[:-1] | (least[1:] != least[:-1]) | (row[1:] != row[:-1])
     start = np.flatnonzero(new)
     n = np.diff(np.append(np.searchsorted(np.flatnonzero(inside), start), inside.sum()))
-    return least[start], row[start], start, n
+    return least[start], row[start], start, n, _count_inside(runs, least[start], start, start + n + width - 1) > 1
+
+
+def _count_inside(runs: np.ndarray, run: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How often each run starts from ``start`` up to ``end``; runs found once in the chunk count as none."""
+    places = np.flatnonzero(found_twice(runs))
+    names, which = np.unique(runs[places], return_inverse=True)
+    if not len(names):
+        return np.zeros(len(run), np.int64)
+    ordered = np.sort(which * len(runs) + places)
+    name = np.minimum(np.searchsorted(names, run), len(names) - 1)
+    low, high = (np.searchsorted(ordered, name * len(runs) + at) for at in (start, np.minimum(end, len(runs))))
+    return np.where(names[name] == run, high - low, 0)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``run, content, row_key, start, n, known`` of all segments; known ones equal another in the batch."""
+    """``run, content, row_key, start, n, known, inner`` of all segments; known ones equal another in the batch."""
     for batch in batches:
         found = []
         for chunk in chunks(batch.column("text")):
-            run, row, start, n = _segments(chunk)
+            run, row, start, n, inner = _segments(chunk)
             content = chunk.bytes_hash.of(start, start + n + LENGTH - 1)
-            found.append((run, content, row + chunk.first_row, start - chunk.bounds[row], n))
+            found.append((run, content, row + chunk.first_row, start - chunk.bounds[row], n, inner))
         if not found:
             continue
-        run, content, row, start, n = map(np.concatenate, zip(*found))
+        run, content, row, start, n, inner = map(np.concatenate, zip(*found))
         _, first, which, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
         known = count[which] > 1
         ask = np.zeros(len(run), bool)
@@ -86,8 +101,8 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([run[asks], own]).view(np.int64)), pa.array(np.concatenate([content[asks], own]).view(np.int64)),
             pa.array(row_key[row[pick]]), pa.array(start[pick].astype(np.int32)),
-            pa.array(np.concatenate([n[asks], total]).astype(np.int32)), pa.array(known[pick])],
-            ["run", "content", "row_key", "start", "n", "known"])
+            pa.array(np.concatenate([n[asks], total]).astype(np.int32)), pa.array(known[pick]), pa.array(inner[pick])],
+            ["run", "content", "row_key", "start", "n", "known", "inner"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +183,16 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = keyed(docs, id_col, text_col)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    segments = docs.select("row_key", "text").mapInArrow(_find, "run long, content long, row_key long, start int, n int, known boolean")
+    segments = docs.select("row_key", "text").mapInArrow(_find, "run long, content long, row_key long, start int, n int, known boolean, inner boolean")
     by_run = Window.partitionBy("run")
     equal = Window.partitionBy("run", "content")
     shared = segments.withColumn("copies", F.count(F.lit(1)).over(equal)).withColumn("all", F.count(F.lit(1)).over(by_run)) \
-        .where("all > 1 or known") \
+        .where("all > 1 or known or inner") \
         .withColumn("first", F.row_number().over(equal.orderBy("row_key", "start")) == 1) \
         .select("*", (F.col("known") | (F.col("copies") > 1)).alias("whole")).checkpoint()
     whole = shared.where("whole").select("row_key", "start", "n")
     # One of all equal segments is enough to find what others share with them.
-    unlike = shared.where("all > copies and first").select("row_key", "run", "start", "n", (~F.col("whole")).alias("single"))
+    unlike = shared.where("first and (all > copies or inner and not whole)").select("row_key", "run", "start", "n", (~F.col("whole")).alias("single"))
     places = gather(unlike, "row_key", "run", "start", "n", "single")
     parts = join_places(docs, places, "row_key", "places", "inner", item_bytes=32) \
         .mapInArrow(_cut_out, "run long, row_key long, start int, single boolean, bytes binary")
