@@ -124,6 +124,13 @@ def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole texts are similar."""
+    return pairs.join(texts.select(F.col("row_key").alias("a"), F.col("text").alias("text_a")), "a") \
+        .join(texts.select(F.col("row_key").alias("b"), F.col("text").alias("text_b")), "b") \
+        .mapInArrow(_check, "a long, b long").checkpoint()
+
+
 def _links(by_band: DataFrame, docs: DataFrame) -> DataFrame:
     """Checked links ``(a, b)`` between texts that share a band.
 
@@ -144,12 +151,17 @@ def _links(by_band: DataFrame, docs: DataFrame) -> DataFrame:
             texts = docs.join(shared, "row_key", "left_semi").groupBy("row_key").agg(F.first("text").alias("text")).checkpoint()
         elif held.isEmpty():
             return found
-        near = held.select("a", "b").distinct() \
-            .join(texts.select(F.col("row_key").alias("a"), F.col("text").alias("text_a")), "a") \
-            .join(texts.select(F.col("row_key").alias("b"), F.col("text").alias("text_b")), "b") \
-            .mapInArrow(_check, "a long, b long").checkpoint()
-        found = near if found is None else found.unionByName(near)
-        settled = held.join(near, ["a", "b"], "left_semi").select("band", "row_key") \
+        if found is None:
+            # Copies mostly share their smallest head; once they are in one class, their other heads need no comparison.
+            found = _near(held.groupBy("row_key").agg(F.min_by(F.struct("a", "b"), "head").alias("pair")).select("pair.*").distinct(), texts)
+        classes = components(found).checkpoint()
+        of = lambda side: classes.select(F.col("id").alias(side), F.col("class_id").alias(f"class_{side}"))
+        apart = held.select("a", "b").distinct().join(of("a"), "a", "left").join(of("b"), "b", "left") \
+            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b").checkpoint()
+        near = _near(apart, texts)
+        found = found.unionByName(near)
+        unlike = apart.join(near, ["a", "b"], "left_anti")
+        settled = held.join(unlike, ["a", "b"], "left_anti").select("band", "row_key") \
             .unionByName(held.select("band", F.col("head").alias("row_key")))
         by_band = held.select("band", "row_key").distinct().join(settled, ["band", "row_key"], "left_anti")
         n_heads *= 4
