@@ -3,7 +3,8 @@
 A benchmark item is searched for in windows of ten words.  To occur in a document, a window needs all
 of its shingles of five words there, so its rarest one is enough to find candidates.  Rarity is counted
 over all documents, the rarest shingle of each window is joined with the places where it occurs, places
-too near a text's start or end for the window drop out, and the rest are compared word by word.
+too near a text's start for the window drop out, and of the rest both ends must hold the window's first and
+last shingle, which together cover all of its words.  So texts are read but never moved.
 
 Everything is built-in expressions and joins.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkline.llm.spans import gather, join_places, keyed
+from inkline.llm.spans import gather, keyed
 from inkline.operators.relational import join_small
 from inkline.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def shingles(of: str, size: int) -> Column:
 
 
 def _windows(benchmark: DataFrame) -> DataFrame:
-    """``window, size, items``: every window once, as its words joined by spaces, with the items that hold it."""
+    """``words, items``: every window once with the items that hold it."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW + 1, F.lit(1)))
     each = items.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, WINDOW))).alias("words"))
@@ -57,33 +58,33 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     windows = _windows(benchmark).checkpoint()
     size = F.least(F.size("words"), F.lit(SHINGLE))
     sizes = sorted(r[0] for r in windows.select(size).distinct().collect())  # at most SHINGLE numbers
-    parts = windows.select("words", "items", F.explode(F.coalesce(*[F.when(size == n, shingles("words", n)) for n in sizes])
-                                                       if sizes else F.array().cast("array<struct<at:int,key:bigint>>")).alias("part")) \
-        .select("words", "items", F.col("part.at").alias("offset"), F.col("part.key").alias("key"))
+    none = F.array().cast("array<struct<at:int,key:bigint>>")
+    parts = windows.withColumn("parts", F.coalesce(*[F.when(size == n, shingles("words", n)) for n in sizes], none)).select(
+        "words", "items", F.get("parts", F.lit(0))["key"].alias("first"), F.try_element_at("parts", F.lit(-1)).alias("last"), F.explode("parts").alias("part")) \
+        .select("words", "items", "first", "last", F.col("part.at").alias("offset"), F.col("part.key").alias("key"))
     spread = docs.select("row_key", words(F.col("text")).alias("words")).select(
-        "row_key", F.explode(F.concat(*[F.coalesce(shingles("words", n), F.array()) for n in sizes])
-                             if sizes else F.array().cast("array<struct<at:int,key:bigint>>")).alias("part")) \
+        "row_key", F.explode(F.concat(none, *[F.coalesce(shingles("words", n), none) for n in sizes])).alias("part")) \
         .select("row_key", F.col("part.at").alias("at"), F.col("part.key").alias("key"))
     places = join_small(spread, parts.select("key").distinct(), "key").checkpoint()
 
     counts = places.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     # A window with a shingle that no document has is counted as -1 there and left out.
     rarest = parts.join(counts, "key", "left").groupBy("words").agg(
-        F.min(F.struct(F.coalesce("n", F.lit(-1)).alias("n"), "key", "offset", "items")).alias("rarest")) \
-        .where("rarest.n > 0").select("words", "rarest.key", "rarest.offset", "rarest.items")
-    near = places.join(rarest, "key").withColumn("start", F.col("at") - F.col("offset") + 1).where("start > 0")
-    candidates = gather(near, "row_key", "start", "words", "items")
-
-    read = join_places(docs, candidates, "row_key", "places", "left", item_bytes=400).select("doc_id", words(F.col("text")).alias("words"), "places")
-    exact = F.filter(F.coalesce("places", F.array()), lambda c: (c["start"] + F.size(c["words"]) - 1 <= F.size("words")) & (
-        F.slice("words", c["start"], F.size(c["words"])) == c["words"]))
-    found = read.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.size("places") > 0, exact).alias("found"))
-    spans = F.array_sort(F.transform("found", lambda c: F.struct(c["start"].alias("a"), (c["start"] + F.size(c["words"])).alias("b"))))
+        F.min(F.struct(F.coalesce("n", F.lit(-1)).alias("n"), "key", "offset", "first", "last", "items")).alias("rarest")) \
+        .where("rarest.n > 0").select(F.size("words").alias("size"), "rarest.*").drop("n").checkpoint()
+    near = join_small(places, rarest, "key").withColumn("start", F.col("at") - F.col("offset") + 1).where("start > 0")
+    end = lambda at, key: places.select("row_key", F.col("at").alias(at), F.col("key").alias(key))
+    found = near.select("row_key", "start", "size", "items", "first", F.col("last.key").alias("last_key"), (F.col("start") + F.col("last.at") - 1).alias("last_at")) \
+        .join(end("start", "first"), ["row_key", "start", "first"], "left_semi") \
+        .join(end("last_at", "last_key"), ["row_key", "last_at", "last_key"], "left_semi")
+
+    spans = F.array_sort(F.transform("places", lambda c: F.struct(c["start"].alias("a"), (c["start"] + c["size"]).alias("b"))))
     union = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda done, s: F.struct(
         F.greatest(done["end"], s["b"]).alias("end"), (done["n"] + F.greatest(F.lit(0), s["b"] - F.greatest(done["end"], s["a"]))).alias("n")))
-    items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda c: c["items"]))))
-    return found.select("doc_id", "n_words", F.coalesce(union["n"], F.lit(0)).cast("long").alias("n_hit"),
-                        F.coalesce(items, F.array().cast("array<string>")).alias("items"))
+    items = F.array_sort(F.array_distinct(F.flatten(F.transform("places", lambda c: c["items"]))))
+    hits = gather(found, "row_key", "start", "size", "items").select("row_key", union["n"].alias("n_hit"), items.alias("items"))
+    return docs.select("doc_id", "row_key", F.size(words(F.col("text"))).cast("long").alias("n_words")).join(hits, "row_key", "left") \
+        .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
