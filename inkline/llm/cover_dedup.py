@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkline.llm.rolling import RangeHash, chunks, covered, found_twice, mix
-from inkline.llm.spans import gather, join_places, keyed, list_column
+from inkline.llm.spans import keyed, list_column
 from inkline.sources.tables import read_table
 
 WINDOW = 20
@@ -31,7 +31,7 @@ ANCHOR = WINDOW - PERIOD + 1
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, doc_id, pos, known``: the hashed runs; known ones occur again in the same batch."""
+    """``doc_id, key, pos``: the hashed runs; those that occur again in the same batch have ``-1 - pos``."""
     for batch in batches:
         keys, rows, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for chunk in chunks(batch.column("text")):
@@ -48,12 +48,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again[np.unique(keys, return_index=True)[1]] = False
         keys[again] = mix(keys[again] + rows[again].astype(np.uint64) * np.uint64(PERIOD) + places[again].astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(rows)), pa.array(places.astype(np.int32)), pa.array(known)],
-            ["key", "doc_id", "pos", "known"])
+            [batch.column("doc_id").take(pa.array(rows)), pa.array(keys.view(np.int64)), pa.array(np.where(known, -1 - places, places).astype(np.int32))],
+            ["doc_id", "key", "pos"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``key, key2, doc_id, row_key, start, n, known``: windows around shared anchors.
+    """``doc_id, row_key, known, n, start, key, key2``: windows around shared anchors.
 
     Of equal windows in one batch the first asks for earlier ones elsewhere; the others are known to be repeats.
     """
@@ -96,21 +96,22 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = mix(row_keys[heads].view(np.uint64) + starts[heads].astype(np.uint64))
         pick = np.concatenate([asks, heads])
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([keys[asks], own]).view(np.int64)), pa.array(keys2[pick].view(np.int64)),
-            batch.column("doc_id").take(pa.array(rows[pick])), pa.array(row_keys[pick]), pa.array(starts[pick].astype(np.int32)),
-            pa.array(np.concatenate([np.ones(len(asks)), lengths]).astype(np.int32)), pa.array(known[pick])],
-            ["key", "key2", "doc_id", "row_key", "start", "n", "known"])
+            batch.column("doc_id").take(pa.array(rows[pick])), pa.array(row_keys[pick]), pa.array(known[pick]),
+            pa.array(np.concatenate([np.ones(len(asks)), lengths]).astype(np.int32)), pa.array(starts[pick].astype(np.int32)),
+            pa.array(np.concatenate([keys[asks], own]).view(np.int64)), pa.array(keys2[pick].view(np.int64).astype(np.int32))],
+            ["doc_id", "row_key", "known", "n", "start", "key", "key2"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, n_words, n_removed, text``: what is left of each text."""
     for batch in batches:
         n_words, n_removed, kept = [], [], []
-        for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
+        for text, row_key, places in zip(*(batch.column(c).to_pylist() for c in ("text", "row_key", "places"))):
             words = (text or "").encode().split()
             n_words.append(len(words))
+            places = [np.arange(p["start"], p["start"] + p["n"]) for p in places or () if p["row_key"] == row_key]
             if places:
-                starts = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in places])
+                starts = np.concatenate(places)
                 gone = covered(len(words), starts, WINDOW)
                 words = list(compress(words, ~gone))
             n_removed.append(n_words[-1] - len(words))
@@ -127,19 +128,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     the same document.  Rows with equal id and text count as one document and get equal results; a null
     id comes first; null or empty texts have no words.  Other columns are not read.
     """
-    docs = keyed(docs, id_col, text_col)
+    # Both joins below deal the texts out by this id, so one shuffle of them serves both.
+    docs = keyed(docs, id_col, text_col).withColumn("id", F.struct("doc_id"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     same = Window.partitionBy("key")
-    anchors = docs.select("doc_id", "text").mapInArrow(_anchors, f"key long, doc_id {kind}, pos int, known boolean")
-    shared = anchors.select("doc_id", "pos", F.count(F.lit(1)).over(same).alias("n"), F.max("known").over(same).alias("known"))
-    places = gather(shared.where("n > 1 or known").withColumn("id", F.struct("doc_id")), "id", "pos")
-    around = join_places(docs.withColumn("id", F.struct("doc_id")), places, "id", "places", "inner").drop("id")
-    windows = around.mapInArrow(_windows, f"key long, key2 long, doc_id {kind}, row_key long, start int, n int, known boolean")
+    anchors = docs.select("doc_id", "text").mapInArrow(_anchors, f"doc_id {kind}, key long, pos int")
+    shared = anchors.select("doc_id", "pos", F.count(F.lit(1)).over(same).alias("n"), F.min("pos").over(same).alias("least")).where("n > 1 or least < 0")
+    places = shared.groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list(F.greatest("pos", -1 - F.col("pos"))).alias("places"))
+    windows = docs.join(places, "id").mapInArrow(_windows, f"doc_id {kind}, row_key long, known boolean, n int, start int, key long, key2 int")
     occurrence = F.struct("doc_id", "row_key", "start")
     judged = windows.withColumn("first", F.min(occurrence).over(Window.partitionBy("key", "key2")))
-    repeated = gather(judged.where(F.col("known") | (F.col("first") != occurrence)), "row_key", "start", "n")
-    return join_places(docs, repeated, "row_key", "places", "left").mapInArrow(
-        _without, f"doc_id {kind}, n_words long, n_removed long, text string")
+    repeated = judged.where(F.col("known") | (F.col("first") != occurrence)) \
+        .groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list(F.struct("row_key", "start", "n")).alias("places"))
+    return docs.join(repeated, "id", "left").mapInArrow(_without, f"doc_id {kind}, n_words long, n_removed long, text string")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
