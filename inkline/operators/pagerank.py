@@ -21,10 +21,8 @@ and rounds chain linearly in one plan.  The state holds only the vertices
 touched in the current pass: at the end of a pass their received deltas are
 set aside, only the senders go on, and a vertex's rank is the reset value
 plus all deltas it received, so late rounds move only the active frontier.  Links are hash-partitioned by
-``(group, src)`` once, into a table bucketed by ``(group, src)`` under the
-checkpoint folder, with one bucket per 250,000 vertices up to
-``spark.sql.shuffle.partitions`` (a graph small enough for one bucket is just
-checkpointed): a
+``(group, src)`` once, into a table with ``spark.sql.shuffle.partitions``
+buckets under the checkpoint folder, which is removed at the end: a
 bucketed scan reports its hash partitioning (a checkpoint does not, and a
 persisted plan is re-planned every round), and the message aggregate leaves
 the state hash-partitioned the same way, so inside a pass each round
@@ -36,11 +34,10 @@ the driver.  Extra rounds after convergence are exact no-ops.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkline.session import checkpoint_root, scratch_path
@@ -50,8 +47,6 @@ RESET = 0.15
 MAX_ROUNDS = 500
 # Rounds chained in one plan between checkpoints.
 ROUNDS_PER_PASS = 8
-# Vertices per bucket of the links table; large graphs use spark.sql.shuffle.partitions buckets.
-VERTICES_PER_PARTITION = 250_000
 
 
 class RoundLimitError(RuntimeError):
@@ -69,8 +64,7 @@ def weighted_edges(edges: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
     return mult.join(deg, [*g, "src"]).select(*g, "src", "dst", (F.col("n") / F.col("deg")).alias("w"))
 
 
-def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, damp: float,
-               partitions: int = 0) -> DataFrame:
+def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, damp: float) -> DataFrame:
     """One round as a single join and aggregate over the vertices touched in this pass.
 
     ``state`` holds ``(group..., src, acc, delta)``: the deltas a vertex has
@@ -82,10 +76,6 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
     """
     j = state.join(links, [*g, "src"])
     j = j.where(F.col("self") | (F.col("delta") > tol))
-    if partitions == 1:
-        # The whole state fits one partition, so aggregate there instead of fanning out to
-        # spark.sql.shuffle.partitions tiny partitions every round.
-        j = j.repartition(1, *g, "dst")
     carried = F.when(F.col("self"), F.col("acc")).otherwise(F.lit(0.0))
     message = F.when(F.col("self"), F.lit(0.0)).otherwise(F.col("delta") * F.col("w"))
     agg = j.groupBy(*g, "dst").agg(F.sum(carried).alias("acc"), F.sum(message).alias("s"))
@@ -93,28 +83,31 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
     return agg.select(*g, F.col("dst").alias("src"), (F.col("acc") + got).alias("acc"), got.alias("delta"))
 
 
-def write_links(edges: DataFrame, verts: DataFrame, g: list[str], partitions: int) -> tuple[DataFrame, str | None]:
-    """Weighted edges plus one self row per vertex, stored for the rounds.
+def write_links(edges: DataFrame, verts: DataFrame, g: list[str], name: str, path: str) -> DataFrame:
+    """Weighted edges plus one self row per vertex, as table ``name`` in ``path`` bucketed by ``(group, src)``.
 
-    With more than one partition they form a table bucketed by ``(group, src)``
-    (returned with its catalog name, to drop after use); a single partition is
-    simply checkpointed.
+    There are as many buckets as shuffle partitions; with any other number the rounds would deal the links out again.
     """
     spark = edges.sparkSession
     all_links = (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
                  .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
                                            F.lit(0.0).alias("w"), F.lit(True).alias("self"))))
-    if partitions == 1:
-        return all_links.repartition(1).checkpoint(eager=True), None
-    name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
-    (all_links.write.bucketBy(partitions, *g, "src").sortBy(*g, "src")
-     .option("path", scratch_path(spark, "pagerank_links")).saveAsTable(name))
-    return spark.table(name), name
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out by bucket first, each task writes one file.
+    all_links.repartition(buckets, *g, "src").write.bucketBy(buckets, *g, "src").sortBy(*g, "src").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def drop_links(spark: SparkSession, name: str, path: str) -> None:
+    """Remove the links table with its files."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[str] = (),
                    tol: float = TOLERANCE, reset: float = RESET, max_rounds: int = MAX_ROUNDS,
-                   rounds_per_pass: int = ROUNDS_PER_PASS, partitions: int | None = None) -> DataFrame:
+                   rounds_per_pass: int = ROUNDS_PER_PASS) -> DataFrame:
     """Ranks ``(group..., id, rank)`` of every vertex.
 
     ``vertices`` holds ``(group..., id)``; ``edges`` holds ``(group..., src,
@@ -129,26 +122,26 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
 
     verts = vertices.select(*g, "id").distinct().checkpoint(eager=True)
     n_verts = verts.count()
-    if partitions is None:
-        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(most, -(-n_verts // VERTICES_PER_PARTITION)))
-
-    links, links_name = write_links(edges, verts, g, partitions)
     state = verts.select(*g, F.col("id").alias("src"), F.lit(0.0).alias("acc"), F.lit(reset).alias("delta"))
     senders = n_verts if reset > tol else 0
     received: list[DataFrame] = []
     rounds = 0
-    while senders > 0:
-        if rounds >= max_rounds:
-            raise RoundLimitError(f"PageRank still had {senders} senders after {rounds} rounds")
-        step = state
-        for _ in range(rounds_per_pass):
-            step = _one_round(step, links, g, tol, damp, partitions)
-        rounds += rounds_per_pass
-        done = step.checkpoint(eager=True)
-        received.append(done.where(F.col("acc") != 0).select(*g, "src", "acc"))
-        state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), "delta")
-        senders = state.count()
+    name, path = f"pagerank_links_{uuid.uuid4().hex[:12]}", scratch_path(spark, "pagerank_links")
+    try:
+        links = write_links(edges, verts, g, name, path)
+        while senders > 0:
+            if rounds >= max_rounds:
+                raise RoundLimitError(f"PageRank still had {senders} senders after {rounds} rounds")
+            step = state
+            for _ in range(rounds_per_pass):
+                step = _one_round(step, links, g, tol, damp)
+            rounds += rounds_per_pass
+            done = step.checkpoint(eager=True)
+            received.append(done.where(F.col("acc") != 0).select(*g, "src", "acc"))
+            state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), "delta")
+            senders = state.count()
+    finally:
+        drop_links(spark, name, path)
     gained = verts.select(*g, F.col("id").alias("src"), F.lit(0.0).alias("acc"))
     for part in received:
         gained = gained.unionByName(part)
@@ -162,6 +155,4 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
         row = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("t")).first()
         scale = (row["n"] / row["t"]) if row["n"] else 1.0
         out = ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
-    if links_name:
-        spark.sql(f"DROP TABLE IF EXISTS {links_name}")
     return out

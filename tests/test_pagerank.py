@@ -82,7 +82,7 @@ def test_whole_graph_sums_to_vertex_count_and_ignores_partitioning(spark):
     edges = fitted_edges(spark)
     base = {r["id"]: r["rank"] for r in delta_pagerank(graph_vertices(edges), edges).collect()}
     assert sum(base.values()) == pytest.approx(len(base), rel=1e-12)
-    other = delta_pagerank(graph_vertices(edges.repartition(3)), edges.repartition(5), partitions=3,
+    other = delta_pagerank(graph_vertices(edges.repartition(3)), edges.repartition(5),
                            rounds_per_pass=2)
     for r in other.collect():
         assert base[r["id"]] == pytest.approx(r["rank"], rel=1e-12)
@@ -118,12 +118,13 @@ def test_rounds_never_shuffle_the_links(spark):
     import contextlib
     import io
 
-    from inkline.operators.pagerank import _one_round, write_links
+    from inkline.operators.pagerank import _one_round, drop_links, write_links
+    from inkline.session import scratch_path
 
     edges = fitted_edges(spark).withColumn("center", F.lit(56).cast("long"))
     verts = graph_vertices(edges).withColumn("center", F.lit(56).cast("long"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links, name = write_links(edges, verts, ["center"], parts)
+    name, path = "pagerank_links_of_test", scratch_path(spark, "links")
+    links = write_links(edges, verts, ["center"], name, path)
     state = verts.select("center", F.col("id").alias("src"), F.lit(0.0).alias("acc"), F.lit(0.15).alias("delta"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -133,13 +134,21 @@ def test_rounds_never_shuffle_the_links(spark):
             plan.explain()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        drop_links(spark, name, path)
     lines = buf.getvalue().splitlines()
     scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and name in line]
     assert len(scans) == 2
     for i in scans:
         above = lines[i - 1]
         assert "Exchange" not in above
+    assert "SinglePartition" not in buf.getvalue()
+
+
+def test_no_links_stay_behind_when_the_round_limit_is_reached(spark):
+    edges = fitted_edges(spark)
+    with pytest.raises(RoundLimitError):
+        delta_pagerank(graph_vertices(edges), edges, max_rounds=1, rounds_per_pass=1)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("pagerank_links")]
 
 
 def test_flagship_for_a_paper_outside_the_graph_is_empty(spark):
