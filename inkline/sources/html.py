@@ -44,11 +44,17 @@ class Node:
         self.children: list[Node | str] = []
 
 
+def _attributes(attrs: list[tuple[str, str | None]]) -> dict[str, str]:
+    """Of a repeated attribute the first value counts."""
+    return {k: v or "" for k, v in reversed(attrs)}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("#root", {})
         self.stack = [self.root]
+        self.after_comment = False
 
     def handle_starttag(self, tag, attrs):
         rule = _AUTO_CLOSE.get(tag)
@@ -61,13 +67,13 @@ class _TreeBuilder(HTMLParser):
                 if t in closes:
                     del self.stack[i:]
                     break
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
+        node = Node(tag, _attributes(attrs))
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
+        node = Node(tag, _attributes(attrs))
         self.stack[-1].children.append(node)
 
     def handle_endtag(self, tag):
@@ -77,7 +83,16 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser delivers one text in pieces where it holds a bare "<".
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str) and not self.after_comment:
+            children[-1] += data
+        else:
+            children.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
 
 def parse_html(text: str) -> Node:

@@ -101,3 +101,9 @@ def test_crawl_keywords_never_hold_empty_items(spark):
                                    "group_name string, filter_words string, exclude_words string")
     got = {r["group_name"]: (r["filter_list"], r["exclude_list"]) for r in T.crawl_keywords(groups).collect()}
     assert got == {"a": (["room", "sublet", "单间", "near"], []), "b": ([], [])}
+
+
+def test_text_with_bare_signs_comments_and_repeated_attributes():
+    row = lambda title: f'<table class="olt" class="z"><tr><td>head</td></tr><tr><td><a href="u">{title}</a></td></tr></table>'
+    titles = {"I <3 cats": "I <3 cats", "a < b": "a < b", "one<!-- x -->two": "one", "plain": "plain"}
+    assert {t: H.listing_rows(row(t))[0][1] for t in titles} == titles
