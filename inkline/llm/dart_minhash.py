@@ -7,8 +7,9 @@ signature's coordinates, which keeps its earliest dart.  A document throws darts
 coordinate is hit, about 500 whatever its length.  Two documents agree in a coordinate with a
 probability equal to their weighted Jaccard similarity.
 
-Documents that agree in a band of coordinates are linked to one of them, and every link is checked on
-the whole texts.  So a group of copies costs a few links for each member instead of one for each pair.
+Documents that agree in a band of coordinates are first held against one of them, so a group of copies
+costs one comparison for each member instead of one for each pair.  Only bands that still hold several
+classes are compared in full, by small sketches within tasks, and every link is checked on the whole texts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 COORDINATES = BANDS * BAND_ROWS
+#: A sketch holds the least elements of a text.  Shorter texts are held whole; for others the estimated
+#: similarity has a standard error below 0.018, so a link of 0.8 falls below the bound once in 100,000 pairs.
+SKETCH_SIZE = 512
+MIN_ESTIMATE = 0.72
+#: Members of one part of a band; two parts at a time are compared within a task.
+PART_ROWS = 1000
 
 #: Words are runs of letters and digits, in lower case.
 BREAKS = np.ones(256, bool)
@@ -131,40 +138,85 @@ def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .mapInArrow(_check, "a long, b long").checkpoint()
 
 
-def _links(by_band: DataFrame, docs: DataFrame) -> DataFrame:
-    """Checked links ``(a, b)`` between texts that share a band.
-
-    In each band all texts are held against one head.  Those that are not near it stay and are held
-    against four heads, then sixteen, until none are left, so a band of many unlike texts takes few rounds
-    and a band of copies takes one.
-    """
-    found, texts, n_heads = None, None, 1
-    while True:
-        heads = by_band.groupBy("band", F.pmod(F.hash("row_key"), F.lit(n_heads)).alias("part")) \
-            .agg(F.min("row_key").alias("head"), F.count(F.lit(1)).alias("n"))
-        if n_heads == 1:
-            heads = heads.where("n > 1")
-        held = by_band.join(heads.select("band", "head"), "band").where("row_key != head").select(
-            "band", "row_key", "head", F.greatest("row_key", "head").alias("a"), F.least("row_key", "head").alias("b")).checkpoint()
-        if texts is None:
-            shared = held.select(F.explode(F.array("a", "b")).alias("row_key")).distinct()
-            texts = docs.join(shared, "row_key", "left_semi").groupBy("row_key").agg(F.first("text").alias("text")).checkpoint()
-        elif held.isEmpty():
-            return found
-        if found is None:
-            # Copies mostly share their smallest head; once they are in one class, their other heads need no comparison.
-            found = _near(held.groupBy("row_key").agg(F.min_by(F.struct("a", "b"), "head").alias("pair")).select("pair.*").distinct(), texts)
-        classes = components(found).checkpoint()
-        of = lambda side: classes.select(F.col("id").alias(side), F.col("class_id").alias(f"class_{side}"))
-        apart = held.select("a", "b").distinct().join(of("a"), "a", "left").join(of("b"), "b", "left") \
-            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b").checkpoint()
-        near = _near(apart, texts)
-        found = found.unionByName(near)
-        unlike = apart.join(near, ["a", "b"], "left_anti")
-        settled = held.join(unlike, ["a", "b"], "left_anti").select("band", "row_key") \
-            .unionByName(held.select("band", F.col("head").alias("row_key")))
-        by_band = held.select("band", "row_key").distinct().join(settled, ["band", "row_key"], "left_anti")
-        n_heads *= 4
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``row_key, sketch``: the least elements of each text in order, as unsigned 32-bit values."""
+    for batch in batches:
+        for keys, rows in shingles(batch.column("text")):
+            short = mix(keys) >> np.uint64(32)
+            order = np.argsort((rows.astype(np.uint64) << np.uint64(32)) | short)
+            there, first = np.unique(rows[order], return_index=True)
+            sketch = [x[:SKETCH_SIZE].astype(np.uint32).tobytes() for x in np.split(short[order], first[1:])] if len(there) else []
+            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(there)), pa.array(sketch, pa.binary())], ["row_key", "sketch"])
+
+
+def _alike(part: pa.Table) -> pa.Table:
+    """``a, b, estimate``: members of different classes with similar sketches."""
+    row_key, class_key = (part.column(c).to_numpy() for c in ("row_key", "class_key"))
+    sketches = [np.frombuffer(x, np.uint32) for x in part.column("sketch").to_pylist()]
+    size = np.array([len(x) for x in sketches])
+    first = np.cumsum(size) - size
+    elements = np.concatenate(sketches)
+    # A full sketch knows the elements up to its last; the others know all.
+    last = np.where(size < SKETCH_SIZE, np.uint64(0xFFFFFFFF), elements[first + size - 1].astype(np.uint64))
+    member = np.arange(len(size), dtype=np.uint64) << np.uint64(32)
+    placed = np.repeat(member, size) | elements
+    names, element = np.unique(elements, return_inverse=True)
+    mine = np.zeros(len(names), np.int16)
+    found = []
+    for i in range(len(size) - 1):
+        at = first[i + 1]
+        mine[element[first[i]: at]] = 1
+        shared = np.add.reduceat(mine[element[at:]], first[i + 1:] - at, dtype=np.int64)
+        mine[element[first[i]: at]] = 0
+        others = np.flatnonzero((class_key[i + 1:] != class_key[i]) & (2 * shared >= MIN_ESTIMATE * size[i]))
+        shared, others = shared[others], others + i + 1
+        known = np.minimum(last[others], last[i])
+        union = np.searchsorted(placed, member[others] | known, "right") - first[others] + np.searchsorted(sketches[i], known, "right") - shared
+        estimate = shared / union
+        whole = (size[others] < SKETCH_SIZE) & (size[i] < SKETCH_SIZE)
+        near = estimate >= np.where(whole, MIN_SIMILARITY, MIN_ESTIMATE)
+        found.append((np.full(near.sum(), i), others[near], estimate[near]))
+    one, other, estimate = map(np.concatenate, zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    one, other = row_key[one], row_key[other]
+    return pa.table({"a": np.maximum(one, other), "b": np.minimum(one, other), "estimate": estimate})
+
+
+def _with_classes(rows: DataFrame, links: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with the class of each key, ``class_<key>``; a text without links is its own."""
+    classes = components(links).checkpoint()
+    for key in keys:
+        rows = rows.join(classes.select(F.col("id").alias(key), F.col("class_id").alias("class_id")), key, "left") \
+            .withColumn(f"class_{key}", F.coalesce("class_id", key)).drop("class_id")
+    return rows
+
+
+def _links(bands: DataFrame, docs: DataFrame) -> DataFrame:
+    """Checked links ``(a, b)`` that join all similar texts that share a band."""
+    by_band = bands.select("row_key", F.explode("bands").alias("band"))
+    heads = by_band.groupBy("band").agg(F.min("row_key").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    held = by_band.join(heads, "band").select("band", "row_key", "head").checkpoint()
+    shared = held.select("row_key").distinct()
+    texts = docs.join(shared, "row_key", "left_semi").groupBy("row_key").agg(F.first("text").alias("text")).checkpoint()
+    # Copies mostly share their smallest head.
+    found = _near(held.where("row_key != head").groupBy("row_key").agg(F.min("head").alias("b")).withColumnRenamed("row_key", "a"), texts)
+
+    # Bands of one class are done.  The others are cut into parts, and every two parts meet in a task.
+    members = _with_classes(held.select("band", "row_key"), found, "row_key").withColumnRenamed("class_row_key", "class_key").checkpoint()
+    mixed = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class_key").alias("low"), F.max("class_key").alias("high")) \
+        .where("low != high").select("band", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+    part = F.pmod(F.hash("row_key"), "parts")
+    sketches = texts.join(members.join(mixed, "band").select("row_key").distinct(), "row_key", "left_semi") \
+        .select("row_key", "text").mapInArrow(_sketches, "row_key long, sketch binary")
+    met = members.join(mixed, "band").join(sketches, "row_key") \
+        .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    alike = met.applyInArrow(_alike, "a long, b long, estimate double").distinct().checkpoint()
+    # One link of each text, then one between every two classes, join most of them; the others are checked if still apart.
+    for one_of in (["a"], ["class_a", "class_b"], ["a", "b"]):
+        apart = _with_classes(alike, found, "a", "b").where("class_a != class_b")
+        best = apart.groupBy(*one_of).agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair")).select("pair.*")
+        found = found.unionByName(_near(best, texts))
+    return found
 
 
 #: A text with a word; others are never linked to anything.
@@ -178,7 +230,7 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # One row stands for all equal texts.
     bands = docs.select("row_key", "text").mapInArrow(_bands, "row_key long, bands array<long>")
     bands = bands.groupBy("row_key").agg(F.first("bands").alias("bands")).checkpoint()
-    links = _links(bands.select("row_key", F.explode("bands").alias("band")), docs)
+    links = _links(bands, docs)
     classes = components(links).select(F.col("id").alias("row_key"), F.col("class_id").alias("class_key"))
     return docs.select("doc_id", "row_key", (~F.coalesce(F.col("text").rlike(WITH_WORD), F.lit(False))).alias("alone")) \
         .join(classes, "row_key", "left").withColumn("class_key", F.coalesce("class_key", "row_key"))

@@ -40,7 +40,19 @@ def group_of_copies(spark):
     return documents(spark, [text] * 5 + [edited(rng, text) for _ in range(60)] + [prose(rng, 100) for _ in range(20)])
 
 
-@pytest.mark.parametrize("make", [documents, group_of_copies, lambda spark: stored(spark, "documents")])
+def chain_of_edits(spark):
+    """Each text is similar to the next one only, so one lost link splits the class."""
+    rng = random.Random(5)
+    texts = [prose(rng, 300)]
+    for step in range(40):
+        words = texts[-1].split()
+        for i in range(5):
+            words[(step * 5 + i) * 60 % len(words) + step] = f"step{step}"
+        texts.append(" ".join(words))
+    return documents(spark, texts)
+
+
+@pytest.mark.parametrize("make", [documents, group_of_copies, chain_of_edits, lambda spark: stored(spark, "documents")])
 def test_classes(spark, make):
     docs = make(spark)
     expected = plain_classes(pairs(docs))
