@@ -87,6 +87,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ~same
         # Known repeats need no partner: neighbours become one row, dealt out by a key of its own.
         asks, repeats = np.flatnonzero(new), np.flatnonzero(known)
+        # In document order, neighbouring rows differ little and are compressed well.
+        asks = asks[np.lexsort((starts[asks], rows[asks]))]
         repeats = repeats[np.lexsort((starts[repeats], rows[repeats]))]
         cut = np.ones(len(repeats), bool)
         cut[1:] = (rows[repeats][1:] != rows[repeats][:-1]) | (starts[repeats][1:] > starts[repeats][:-1] + 1)
