@@ -37,7 +37,7 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Token ids of each piece of each document, and where it lies in the training sequences."""
     return packing.pack_documents(docs, packing.tokenizer_path())
 
 

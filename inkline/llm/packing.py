@@ -1,14 +1,15 @@
 """Packing tokenized documents into sequences of a fixed length, best fit first.
 
-Documents are range-sorted by length, longest first, and packed in synchronous
+Documents are ranked by length, longest first, and packed in synchronous
 rounds, one for each length.  In a round every document of that length looks for the
 smallest gap that still holds it; documents that want the same gap are told apart by
-their rank in the sort, all gaps shrink at once, and the next length follows.
+their rank, all gaps shrink at once, and the next length follows.
 
 Documents of one length and sequences with one gap are interchangeable, so a round
 works on runs of them.  The state is bounded by the sequence length, not by the
 number of documents: the rounds yield a short table of rank ranges, and every
-document finds its sequence and offset by its own rank, in parallel.
+document finds its sequence and offset by its own rank, in parallel.  Ranks come from
+counts of each length in each task, so token ids are stored once and never sorted.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ from __future__ import annotations
 import bisect
 import os
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkline.operators.relational import global_positions
+from inkline.operators.relational import join_small
 from inkline.session import checkpoint_root
 from inkline.sources.tables import read_table
 
@@ -35,7 +37,7 @@ END_OF_TEXT = 1
 CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 500
 
-PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "piece int, start long, length long, ids binary, task int, nth long"
 
 
 class WordEncoder:
@@ -97,12 +99,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                  max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Tokenize whole texts, end each with the end-of-text id and cut those longer than a sequence.
 
-    A null or empty text has only the end-of-text id.
+    ``ids`` holds a piece's token ids as little-endian 32-bit integers.  A null or empty text has only the
+    end-of-text id.  ``nth`` counts the pieces of equal length within a ``task`` from 0.
     """
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder, seen = _encoder(tokenizer_path), Counter()
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
@@ -111,13 +114,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * max_tokens)):
                         part = ids[start: start + 4 * max_tokens]
-                        rows.append((row, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-                row, piece, *rest = map(pa.array, zip(*rows))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), piece.cast(pa.int32()), *rest],
-                                                 [id_col, "piece", "start", "length", "ids_crc32"])
+                        length = len(part) // 4
+                        rows.append((row, piece, start // 4, length, part, seen[length]))
+                        seen[length] += 1
+                row, piece, start, length, ids, nth = map(pa.array, zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), piece.cast(pa.int32()), start, length, ids, batch.column(2).take(row), nth],
+                    [id_col, "piece", "start", "length", "ids", "task", "nth"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, {PIECE_SCHEMA}")
+    return docs.select(id_col, text_col, F.spark_partition_id()).mapInArrow(run, f"`{id_col}` {kind}, {PIECE_SCHEMA}")
 
 
 def plan_sequences(counts: dict[int, int], max_tokens: int = MAX_TOKENS) -> np.ndarray:
@@ -150,30 +156,32 @@ def plan_sequences(counts: dict[int, int], max_tokens: int = MAX_TOKENS) -> np.n
 
 
 def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``max_tokens`` tokens.
+    """Replace ``task`` and ``nth`` of stored pieces of 1 to ``max_tokens`` tokens by ``sequence_id`` and ``offset``.
 
     Sequences are filled from offset 0 without gaps.  Equal rows are packed each on its own;
     no pieces give no sequences.
     """
-    ranked = global_positions(pieces, [F.col("length").desc()], name="__rank")
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most max_tokens rows
-    plan = plan_sequences(counts, max_tokens)
+    counts = pieces.groupBy("task", "length").count().checkpoint()
+    by_length = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("count")).collect()}  # at most max_tokens rows
+    plan = plan_sequences(by_length, max_tokens)
+    lengths = np.array(sorted(by_length, reverse=True), np.int64)
+    longer = np.cumsum([0, *(by_length[n] for n in lengths)])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = batch.column("__rank").to_numpy() - 1
-            first, sequence, each, offset = plan[np.searchsorted(plan[:, 0], rank, "right") - 1].T
-            nth, length = rank - first, batch.column("length").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sequence + nth // each), pa.array(offset + nth % each * length)],
-                [*batch.schema.names[:-1], "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, nth: pd.Series) -> pd.DataFrame:
+        rank = longer[np.searchsorted(-lengths, -length.to_numpy())] + nth.to_numpy()
+        first, sequence, each, offset = plan[np.searchsorted(plan[:, 0], rank, "right") - 1].T
+        return pd.DataFrame({"sequence_id": sequence + (rank - first) // each, "offset": offset + (rank - first) % each * length})
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("task", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    kept = [c for c in pieces.columns if c not in ("task", "nth")]
+    return join_small(pieces, before, ["task", "length"]) \
+        .select(*kept, place("length", F.col("before") + F.col("nth")).alias("place")).select(*kept, "place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenize and pack documents; one row per piece with its sequence and offset."""
+    """Tokenize and pack documents; one row per piece with its token ids, sequence and offset."""
     checkpoint_root(docs.sparkSession)
     return pack(token_pieces(docs, tokenizer_path, id_col, text_col).checkpoint())
 
@@ -184,5 +192,6 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document packed into training sequences of at most 4,096 tokens."""
-    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path())
+    """Every document packed into training sequences of at most 4,096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path())
+    return packed.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
