@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkline.llm.rolling import mix
+from inkline.llm.rolling import RangeHash, mix
 from inkline.session import checkpoint_root
 from inkline.sources.tables import read_table
 
@@ -36,9 +36,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])")
 DIGIT = re.compile("[0-9]")
 
-#: A label of up to 40 characters, a colon or equals sign, and a value of up to 200.
+#: A label of up to 40 characters, a colon or equals sign, perhaps a quote, and a value to its real end.
 LABEL = re.compile(r"(\w{1,40})[ \t]{0,3}\Z")
-VALUE = re.compile(r"[ \t]{0,3}([\"']?)([^\s\"'<>,;]{4,200})")
+QUOTE = re.compile(r"[ \t]{0,3}([\"']?)")
+VALUE = re.compile(r"[^\s\"'<>,;]*+")
+AFTER_VALUE = ".:!?)]}"
 
 
 def luhn(digits: str) -> bool:
@@ -75,13 +77,20 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
 
 def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
     """``(start, end, pattern)`` of each value behind a label."""
+    stop = end = 0
     for m in re.finditer("[:=]", text):
         label = LABEL.search(text[max(0, m.start() - 43): m.start()])
-        value = label and VALUE.match(text, m.end(), m.end() + 204)
-        if value and not value[2].startswith("//"):
-            end = value.end() - (len(value[2]) - len(value[2].rstrip(".:!?)]}")))
-            if end > value.start(2):
-                yield value.start(2), end, f"{label[1].lower()}{m[0]}{value[1]}"
+        if not label:
+            continue
+        quote = QUOTE.match(text, m.end())
+        start = quote.end()
+        if start >= stop:  # Values that lie in one another share their end, which is looked for once.
+            stop = VALUE.match(text, start).end()
+            end = stop
+            while end > start and text[end - 1] in AFTER_VALUE:
+                end -= 1
+        if stop - start >= 4 and end > start and not text.startswith("//", start):
+            yield start, end, f"{label[1].lower()}{m[0]}{quote[1]}"
 
 
 FOUND = "row_key long, spans array<struct<kind:int,start:int,end:int>>, " \
@@ -97,15 +106,19 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = fixed_formats(text or "")
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
             taken = {a for _, a, _ in found}
-            values.append([{"start": a, "end": b, "pattern": p, "value": _hash(text[a:b]), "seed": a in taken}
-                           for a, b, p in labelled_values(text or "")])
+            values.append(_places(text, [*labelled_values(text or "")], taken))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(spans, span), pa.array(values, labelled)],
                                          ["doc_id", "row_key", "spans", "labelled"])
 
 
-def _hash(value: str) -> int:
-    codes = np.frombuffer(value.encode("utf-32-le"), "<u4").astype(np.uint64)
-    return int(mix(np.array([np.bitwise_xor.reduce(mix(codes + (np.arange(1, len(codes) + 1, dtype=np.uint64) << np.uint64(32))))]))[0].view(np.int64))
+def _places(text: str, places: list[tuple[int, int, str]], seeds: set[int]) -> list[dict]:
+    """Rows of ``(start, end, pattern)`` with a hash of each whole value."""
+    if not places:
+        return []
+    start, end, _ = map(np.array, zip(*places))
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    values = RangeHash(mix(codes + np.uint64(1))).of(start, end).view(np.int64).tolist()
+    return [{"start": a, "end": b, "pattern": p, "value": v, "seed": a in seeds} for (a, b, p), v in zip(places, values)]
 
 
 def trusted_patterns(labelled: DataFrame) -> DataFrame:

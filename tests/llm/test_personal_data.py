@@ -8,7 +8,7 @@ import re
 import pytest
 from corpus_rows import documents, stored
 
-from inkline.llm.personal_data import KINDS, luhn, mask_personal_data, personal_data
+from inkline.llm.personal_data import KINDS, _places, labelled_values, luhn, mask_personal_data, personal_data
 
 TEXTS = ["mail a.b+c@x-y.example.org, or @x.y and q@z", "ip 10.0.0.255 and 10.0.0.256 then 1.2.3.4.5.6", "card 4111 1111 1111 1111 or 4111-1111-1111-1112",
          "call +49 (30) 1234-5678 or +1 2", "é😀 me@é.de x@ab.de", "9" * 3000, "a@b.c@d.e", None, "", "no data"]
@@ -50,5 +50,18 @@ def test_a_label_learned_from_keys_finds_a_new_format(spark):
     assert {r.text for r in masked.where("doc_id >= 19").collect()} == {'token: "<key>" ok', 'token: "<identifier>" ok', 'colour: "green" ok'}
 
 
+def test_long_values_are_masked_whole(spark):
+    long = "Zx_" * 2000
+    texts = [f'token = "{i:032x}" ok' for i in range(0xA0000, 0xA0014)] + [f'token = "{long}{end}" ok' for end in ("A", "B")]
+    masked = mask_personal_data(documents(spark, texts)).where("doc_id >= 20")
+    assert [r.text for r in masked.collect()] == ['token = "<identifier>" ok'] * 2
+    (_, end, _), = labelled_values(texts[20])
+    assert end == len(texts[20]) - 4
+    first, second = (_places(t, [*labelled_values(t)], set())[0]["value"] for t in texts[20:])
+    assert first != second
+    # Labels inside one long value take no longer than the value itself.
+    assert sum(1 for _ in labelled_values("a=" * 200_000 + "value")) == 200_000
+
+
 def test_no_rows(spark):
     assert personal_data(documents(spark).limit(0)).count() == mask_personal_data(documents(spark).limit(0)).count() == 0
