@@ -1,8 +1,9 @@
-"""Personal data in texts: fixed formats, and identifiers found by the labels in front of them.
+"""Personal data in texts: fixed formats, and identifiers found by what stands in front of them.
 
 E-mail and IP addresses, card and phone numbers and long hexadecimal keys have fixed formats.  They are
-the seeds of a bootstrap: a label such as ``token = "`` in front of many seeds becomes a pattern, and what
-stands behind a trusted pattern is an identifier even if its format is new.  Patterns and values form a
+the seeds of a bootstrap: a label such as ``token = "`` or ``"token": "``, or two words such as ``password is``,
+in front of many seeds become a pattern, and what stands behind a trusted pattern is an identifier even if its
+format is new.  Labels are read everywhere; pairs of words are taken from before the seeds, then looked up in all texts.  Patterns and values form a
 graph over the whole corpus.  A pattern is trusted by the share of its distinct values that are trusted,
 a value by its best pattern, and Spark repeats this a few rounds.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkline.llm.rolling import RangeHash, mix
+from inkline.llm.rolling import RangeHash, chunks, mix
 from inkline.session import checkpoint_root
 from inkline.sources.tables import read_table
 
@@ -26,6 +27,8 @@ KINDS = (*BASE_KINDS, "key", "identifier")
 ROUNDS = 3
 #: A pattern needs this trust, which counts two untrusted values besides its own.
 MIN_TRUST = 0.6
+#: With fewer distinct values, all of them seeds, a pattern cannot reach that trust.
+MIN_SEEDS = 3
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -36,11 +39,18 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])")
 DIGIT = re.compile("[0-9]")
 
-#: A label of up to 40 characters, a colon or equals sign, perhaps a quote, and a value to its real end.
-LABEL = re.compile(r"(\w{1,40})[ \t]{0,3}\Z")
+#: A label of up to 40 characters, perhaps in quotes, a colon or equals sign, perhaps a quote, and a value to its real end.
+LABEL = re.compile(r"(\w{1,40})[\"']?[ \t]{0,3}\Z")
 QUOTE = re.compile(r"[ \t]{0,3}([\"']?)")
 VALUE = re.compile(r"[^\s\"'<>,;]*+")
 AFTER_VALUE = ".:!?)]}"
+#: What may stand between the words of a context and its value.
+OPENING = "\"'([{<#"
+WORD = re.compile(r"[^ \t-\r]+")
+#: Contexts are compared in lower case, with all digits alike.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[ord("A"): ord("Z") + 1] += 32
+FOLD[ord("0"): ord("9") + 1] = ord("0")
 
 
 def luhn(digits: str) -> bool:
@@ -79,7 +89,7 @@ def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
     """``(start, end, pattern)`` of each value behind a label."""
     stop = end = 0
     for m in re.finditer("[:=]", text):
-        label = LABEL.search(text[max(0, m.start() - 43): m.start()])
+        label = LABEL.search(text[max(0, m.start() - 44): m.start()])
         if not label:
             continue
         quote = QUOTE.match(text, m.end())
@@ -93,22 +103,40 @@ def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
             yield start, end, f"{label[1].lower()}{m[0]}{quote[1]}"
 
 
-FOUND = "row_key long, spans array<struct<kind:int,start:int,end:int>>, " \
-        "labelled array<struct<start:int,end:int,pattern:string,value:long,seed:boolean>>"
+def words_before(text: str, start: int) -> str | None:
+    """The two words before a value that begins a word of its own."""
+    before = text[max(0, start - 400): start].rstrip(OPENING)
+    words = WORD.findall(before)[-2:]
+    return " ".join(words) if len(words) == 2 and before[-1] in " \t\n\v\f\r" else None
+
+
+def context_hashes(contexts: list[str]) -> list[int]:
+    """Hashes of pairs of words, as ``_behind_contexts`` compares them."""
+    return [h for c in chunks(pa.array(contexts, pa.string()), fold=FOLD)
+            for h in c.words_hash.of(c.first[:-1], c.first[1:]).view(np.int64).tolist()]
+
+
+PLACES = "array<struct<start:int,end:int,pattern:string,value:long,seed:boolean>>"
+PLACES_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("value", pa.int64()), ("seed", pa.bool_())]))
+FOUND = f"row_key long, spans array<struct<kind:int,start:int,end:int>>, labelled {PLACES}, contexts array<struct<context:long,value:long>>"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-    labelled = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("value", pa.int64()), ("seed", pa.bool_())]))
+    context = pa.list_(pa.struct([("context", pa.int64()), ("value", pa.int64())]))
     for batch in batches:
-        spans, values = [], []
+        spans, values, before = [], [], []
         for text in batch.column("text").to_pylist():
             found = fixed_formats(text or "")
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
             taken = {a for _, a, _ in found}
             values.append(_places(text, [*labelled_values(text or "")], taken))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(spans, span), pa.array(values, labelled)],
-                                         ["doc_id", "row_key", "spans", "labelled"])
+            seeds = [(a, b, words) for _, a, b in found if (words := words_before(text, a))]
+            before.append(_places(text, seeds, taken))
+        hashes = iter(context_hashes([p["pattern"] for places in before for p in places]))
+        before = [[{"context": next(hashes), "value": p["value"]} for p in places] for places in before]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(spans, span), pa.array(values, PLACES_ARROW), pa.array(before, context)],
+                                         ["doc_id", "row_key", "spans", "labelled", "contexts"])
 
 
 def _places(text: str, places: list[tuple[int, int, str]], seeds: set[int]) -> list[dict]:
@@ -121,6 +149,37 @@ def _places(text: str, places: list[tuple[int, int, str]], seeds: set[int]) -> l
     return [{"start": a, "end": b, "pattern": p, "value": v, "seed": a in seeds} for (a, b, p), v in zip(places, values)]
 
 
+def _behind_contexts(texts: DataFrame, contexts: np.ndarray) -> DataFrame:
+    """``row_key, labelled`` with all values behind the given contexts, sorted hashes of two words each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, found = batch.column("text"), {}
+            for c in chunks(column, fold=FOLD):
+                first = c.windows(3)
+                hashes = c.words_hash.of(first, first + 2).view(np.int64)
+                hit = contexts[np.minimum(np.searchsorted(contexts, hashes), len(contexts) - 1)] == hashes
+                word = first[hit] + 2
+                row = c.text_of_word[word]
+                at = c.chars[c.starts[word]] - c.chars[c.bounds[row]]
+                for r, a, h in zip((row + c.first_row).tolist(), at.tolist(), hashes[hit].tolist()):
+                    found.setdefault(r, []).append((a, str(h)))
+            rows, values = [], []
+            for r, places in found.items():
+                text, whole = column[r].as_py(), []
+                seeds = {a for _, a, _ in fixed_formats(text)}
+                for a, pattern in places:
+                    while text[a: a + 1] and text[a] in OPENING:
+                        a += 1
+                    value = VALUE.match(text, a)[0].rstrip(AFTER_VALUE)
+                    if len(value) >= 4 and not value.startswith("//"):
+                        whole.append((a, a + len(value), pattern))
+                rows.append(r)
+                values.append(_places(text, whole, seeds))
+            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(rows, pa.int64())), pa.array(values, PLACES_ARROW)], ["row_key", "labelled"])
+
+    return texts.select("row_key", "text").mapInArrow(run, f"row_key long, labelled {PLACES}")
+
+
 def trusted_patterns(labelled: DataFrame) -> DataFrame:
     """``pattern`` of all patterns that mostly stand in front of identifiers.
 
@@ -143,9 +202,13 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key")) \
-        .mapInArrow(_scan, f"doc_id {kind}, {FOUND}").checkpoint()
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key"))
+    found = texts.mapInArrow(_scan, f"doc_id {kind}, {FOUND}").checkpoint()
     labelled = found.select("row_key", F.inline("labelled"))
+    contexts = found.select(F.inline("contexts")).groupBy("context").agg(F.countDistinct("value").alias("n")).where(F.col("n") >= MIN_SEEDS)
+    contexts = np.sort(np.array([r[0] for r in contexts.select("context").collect()], np.int64))
+    if len(contexts):
+        labelled = labelled.unionByName(_behind_contexts(texts, contexts).checkpoint().select("row_key", F.inline("labelled")))
     new = labelled.where("not seed").join(trusted_patterns(labelled), "pattern") \
         .groupBy("row_key").agg(F.collect_set(F.struct(F.lit(KINDS.index("identifier")).alias("kind"), "start", "end")).alias("new"))
     joined = found.join(new, "row_key", "left")

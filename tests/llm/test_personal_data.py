@@ -63,5 +63,12 @@ def test_long_values_are_masked_whole(spark):
     assert sum(1 for _ in labelled_values("a=" * 200_000 + "value")) == 200_000
 
 
+@pytest.mark.parametrize("before, after", [('{"id": 1, "api_key": "', '"}'), ("Your Password is ", ", keep it"), ("for customer number (", ").")])
+def test_quoted_keys_and_prose_are_contexts(spark, before, after):
+    texts = [f"é {i} {before}{i:032x}{after}" for i in range(0xA0000, 0xA0014)] + [f"😀 {before}4711-New_77{after}", "the colour is green, the number (four) too"]
+    masked = {r.text for r in mask_personal_data(documents(spark, texts)).where("doc_id >= 20").collect()}
+    assert masked == {f"😀 {before}<identifier>{after}", texts[-1]}
+
+
 def test_no_rows(spark):
     assert personal_data(documents(spark).limit(0)).count() == mask_personal_data(documents(spark).limit(0)).count() == 0
