@@ -4,7 +4,8 @@ A page is cut into blocks, each with its path of tags from the root.  Blocks wit
 alike, so text length and punctuation are summed up by path, averaged over the path's blocks, smoothed
 over paths that follow one another on the page, and fused into one score.  Paths above a share of the
 best score hold the article; the smallest element around them then gives the whole of it, headings and
-short paragraphs included.  Parts that their tags or names declare as something else never take part.
+short paragraphs included.  Menus, footers and the like never take part.  Names, forms and article tags are
+hints: they set text aside only if most of the page's prose remains.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ MAX_LINK_SHARE = 0.5
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt "
                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
-NOT_CONTENT = frozenset("head title script style noscript template nav footer aside form button select textarea iframe "
+NOT_CONTENT = frozenset("head title script style noscript template nav footer aside button select textarea iframe "
                         "object svg canvas dialog menu".split())
 #: Words in a class, id or role that name parts other than the article.
 NOT_CONTENT_NAMES = frozenset(
@@ -40,16 +41,18 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
           "option": ("option",), "body": ("head",)}
 KEEPS_OPEN = frozenset("ul ol dl table article section div main body td th".split())
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？؟،]")
-NAME = re.compile(r"[A-Za-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "out", "parent", "in_article")
+    __slots__ = ("tag", "path", "out", "parent", "in_article", "doubtful", "around")
 
-    def __init__(self, tag: str, parent: _Element | None, out: bool):
+    def __init__(self, tag: str, parent: _Element | None, out: bool, doubtful: bool = False):
         self.tag, self.parent = tag, parent
         self.path = f"{parent.path}/{tag}" if parent else tag
         self.out = out or bool(parent and parent.out)
+        #: The closest doubtful element outside this one; elements are doubtful by their name or as forms.
+        self.around = parent and (parent if parent.doubtful else parent.around)
+        self.doubtful = doubtful
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
 
 
@@ -94,12 +97,12 @@ class _Blocks(HTMLParser):
             return
         above = self.open[-1]
         out = tag in NOT_CONTENT or tag == "header" and not above.in_article
+        doubtful = tag == "form"
         if attrs and not out and tag not in ("html", "body", "article", "main"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            names = {n.lower() for n in NAME.findall(named)}
-            out = not names.isdisjoint(NOT_CONTENT_NAMES) or not names.isdisjoint(HEADER_NAMES) and not above.in_article \
-                or any(k == "hidden" for k, _ in attrs)
-        self.open.append(_Element(tag, above, out))
+            names = {n for k, v in attrs if v and k in ("class", "id", "role") for n in v.lower().split()}
+            doubtful |= not names.isdisjoint(NOT_CONTENT_NAMES) or not names.isdisjoint(HEADER_NAMES) and not above.in_article
+            out = any(k == "hidden" for k, _ in attrs)
+        self.open.append(_Element(tag, above, out, doubtful))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -119,6 +122,31 @@ class _Blocks(HTMLParser):
                 self.link_chars += len(data)
 
 
+def _prose(blocks: list[tuple[_Element, str, int]]) -> int:
+    """Characters outside links."""
+    return sum(max(0, len(text) - linked) for _, text, linked in blocks)
+
+
+def without_doubtful(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Blocks outside doubtful elements; one that holds most of the page's prose is no longer doubtful."""
+    held: dict[_Element, int] = {}
+    for block in blocks:
+        e, n = block[0], _prose([block])
+        e = e if e.doubtful else e.around
+        while e:
+            held[e] = held.get(e, 0) + n
+            e = e.around
+    if not held:
+        return blocks
+    half = _prose(blocks) / 2
+    for e, n in held.items():
+        e.doubtful = n <= half
+    dropped: dict[_Element, bool] = {}
+    for e in sorted(held, key=lambda e: e.path.count("/")):
+        dropped[e] = e.doubtful or dropped.get(e.around, False)
+    return [b for b in blocks if not (dropped.get(b[0]) or dropped.get(b[0].around))]
+
+
 def path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
     """Smoothed and fused ratio of each tag path, in page order."""
     sums: dict[str, list[int]] = {}
@@ -164,9 +192,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser._end_block()
-    blocks = parser.blocks
-    if any(e.in_article for e, _, _ in blocks):
-        blocks = [b for b in blocks if b[0].in_article]
+    blocks = without_doubtful(parser.blocks)
+    article = [b for b in blocks if b[0].in_article]
+    in_article = bool(article) and 2 * _prose(article) >= _prose(blocks)
+    if in_article:
+        blocks = article
     if not blocks:
         return ""
     scores = path_scores(blocks)
@@ -176,7 +206,7 @@ def main_text(html: str | None) -> str:
     inside = root.path + "/"
     return "\n\n".join(text for e, text, linked in blocks
                        if (e.path in content or (e.path + "/").startswith(inside))
-                       and (e.in_article or linked <= MAX_LINK_SHARE * len(text)))
+                       and (in_article or linked <= MAX_LINK_SHARE * len(text)))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -1,5 +1,7 @@
 """Main text of small pages made up for the test."""
 
+import pytest
+
 from inkline.llm.main_text import extract_main_text, main_text
 
 ARTICLE = "".join(f"<p>Sentence {i} of the story, with a comma and <b>bold</b> words &amp; more.</p>\n" for i in range(4))
@@ -13,6 +15,13 @@ def test_article_only():
     assert main_text(PAGE) == "A headline\n\n" + STORY
 
 
+@pytest.mark.parametrize("start, end", [('<div class="content has-sidebar">', "</div>"), ('<div id="post-with-comments">', "</div>"), ("<form>", "</form>"),
+                                        ('<div class="sidebar">', "</div>"), ("<article><p>Read this, too.</p></article><div>", "</div>")])
+def test_hints_never_lose_the_story(start, end):
+    page = f'<body><nav>Menu</nav>{start}{ARTICLE}<div class="comments"><p>I like it, a lot.</p></div>{end}</body>'
+    assert STORY in main_text(page) and "I like it" not in main_text(page)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (3, "", ""), (4, "v", "<p>Only text, no more"), (None, "w", "<nav><a>x</a></nav>"), (5, "x", "<div>" * 3000 + "Deep, text.")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 text", "2 path")
