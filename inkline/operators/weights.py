@@ -44,12 +44,11 @@ def term_frequencies(df: DataFrame, text_col: str, top: int = TOP_TERMS, min_len
 
 
 HAN_RUN = r"(\p{IsHan}+)"
-OTHER_RUN = r"([\p{L}\p{Nd}&&[^\p{IsHan}]]+)"
-MAX_WORD = 4
+WORD_RUN = r"([\p{IsHan}\p{L}\p{Nd}]+)"
 
 
 def han_dictionary(df: DataFrame, key_col: str, text_col: str, min_texts: int = 2,
-                   max_word: int = MAX_WORD) -> DataFrame:
+                   max_word: int = 4) -> DataFrame:
     """Words ``(word)``: Han strings of 2 to ``max_word`` characters found in at least ``min_texts`` texts."""
     runs = df.select(key_col, F.explode(F.regexp_extract_all(F.coalesce(col_of(text_col), F.lit("")),
                                                              F.lit(HAN_RUN), 1)).alias("run"))
@@ -62,21 +61,27 @@ def han_dictionary(df: DataFrame, key_col: str, text_col: str, min_texts: int =
         .where(F.col("texts") >= min_texts).select("word")
 
 
-def segmented_tokens(df: DataFrame, key_col: str, text_col: str, dictionary: DataFrame,
-                     max_word: int = MAX_WORD) -> DataFrame:
-    """``(key, token)``: Han runs cut by forward maximum matching against ``dictionary``, other runs lower-cased.
+def segmented_tokens(df: DataFrame, key_col: str, text_col: str, dictionary: DataFrame) -> DataFrame:
+    """``(key, token)``: runs of letters and digits cut by forward maximum matching against ``dictionary``.
 
-    At each position the longest dictionary word starting there is taken, else
-    one character.  The matches of a run are looked up with a join, and the
-    left-to-right walk is a built-in ``aggregate`` over the run's positions.
+    At each position the longest ``word`` of the dictionary starting there is taken, else
+    one Han character or all letters and digits up to the next one.  Words of other scripts
+    are never cut; case does not matter and tokens are lower-cased.  The matches of a run
+    are looked up with a join, and the left-to-right walk is a built-in ``aggregate`` over
+    the run's positions.
     """
+    dictionary = dictionary.select(F.lower("word").alias("word"))
+    max_word = max(2, dictionary.agg(F.max(F.length("word"))).first()[0] or 0)
     runs = df.select(key_col, F.posexplode(F.regexp_extract_all(F.coalesce(col_of(text_col), F.lit("")),
-                                                                F.lit(HAN_RUN), 1)).alias("run_no", "run"))
-    cands = runs.select(key_col, "run_no", F.explode(F.flatten(F.transform(
+                                                                F.lit(WORD_RUN), 1)).alias("run_no", "run")) \
+        .withColumn("run", F.lower("run"))
+    cands = runs.where(F.col("run").rlike(HAN_RUN)).select(key_col, "run_no", F.explode(F.flatten(F.transform(
         F.sequence(F.lit(0), F.length("run") - 1),
         lambda i: F.transform(F.sequence(F.lit(2), F.lit(max_word)),
                               lambda n: F.struct(i.alias("start"), n.alias("len"),
-                                                 F.substr(F.col("run"), i + 1, n).alias("word")))))).alias("c"))
+                                                 F.substr(F.col("run"), i + 1, n).alias("word"),
+                                                 F.substr(F.col("run"), i + n, F.lit(2)).alias("edge")))))).alias("c")) \
+        .where(~F.col("c.edge").rlike(r"^[^\p{IsHan}]{2}"))
     cands = cands.select(key_col, "run_no", "c.start", "c.len", "c.word") \
         .where(F.length("word") == F.col("len"))
     hits = cands.join(dictionary, "word", "left_semi") \
@@ -86,17 +91,15 @@ def segmented_tokens(df: DataFrame, key_col: str, text_col: str, dictionary: Dat
     walk = runs.join(longest, [key_col, "run_no"], "left")
 
     def step(acc, i):
-        n = F.coalesce(F.try_element_at(F.col("m"), i), F.lit(1))
+        other = F.length(F.regexp_extract(F.substr(F.col("run"), i + 1), r"^[^\p{IsHan}]+", 0))
+        n = F.coalesce(F.try_element_at(F.col("m"), i), F.greatest(other, F.lit(1)))
         moved = F.struct((i + n).alias("next"),
                          F.array_append(acc["words"], F.substr(F.col("run"), i + 1, n)).alias("words"))
         return F.when(i == acc["next"], moved).otherwise(acc)
 
     start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("words"))
     words = F.aggregate(F.sequence(F.lit(0), F.length("run") - 1), start, step, lambda acc: acc["words"])
-    han = walk.select(key_col, F.explode(words).alias("token"))
-    other = df.select(key_col, F.explode(F.regexp_extract_all(F.coalesce(col_of(text_col), F.lit("")),
-                                                              F.lit(OTHER_RUN), 1)).alias("token"))
-    return han.unionByName(other.select(key_col, F.lower("token").alias("token")))
+    return walk.select(key_col, F.explode(words).alias("token"))
 
 
 def count_tokens(tokens: DataFrame, top: int = TOP_TERMS, min_len: int = 2) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql.types import BooleanType
 
 from inkline.operators.graph import graph_vertices
 from inkline.operators.pagerank import delta_pagerank
-from inkline.operators.weights import (count_tokens, han_dictionary, label_weights, segmented_tokens,
-                                       term_frequencies)
+from inkline.operators.weights import (count_tokens, label_weights, segmented_tokens, term_frequencies)
 from inkline.plans.common import attach_titles, centers_of, edges_of, one_center, rank_neighbourhoods
 from inkline.plans.graph_jobs import DEFAULT_CENTER
 from inkline.session import scratch_path
@@ -166,15 +165,14 @@ def title_term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return term_frequencies(D.paper_titles(_dump(spark, root)), "title")
 
 
-def segmented_title_cloud(spark: SparkSession, root: str, top: int = 600) -> DataFrame:
+def segmented_title_cloud(spark: SparkSession, root: str, top: int = 600,
+                          dictionary: DataFrame | None = None) -> DataFrame:
     """Word-cloud term counts of paper titles with a dictionary-based Chinese segmenter.
 
-    No word list ships with the dump, so the dictionary is learned from the
-    titles themselves: Han strings of two to four characters that occur in at
-    least two titles.  Han runs are cut by forward maximum matching against
-    it; other runs are lower-cased words.  Tokens of two or more characters
-    are counted, the ``top`` most frequent reported.
+    ``dictionary`` has a column ``word``, by default the table ``segmenter_words``; its
+    longest word sets how far matches reach.  Tokens of two or more characters are
+    counted, the ``top`` most frequent reported.
     """
     titles = D.paper_titles(_dump(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    words = han_dictionary(titles, "id", "title")
+    words = read_table(spark, root, "segmenter_words") if dictionary is None else dictionary
     return count_tokens(segmented_tokens(titles, "id", "title", words), top)

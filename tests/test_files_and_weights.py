@@ -112,3 +112,11 @@ def test_gbk_check_rejects_unencodable_titles(spark):
     from inkline.plans.dump_jobs import gbk_encodable
     df = spark.createDataFrame([("图算法",), ("plain",), ("emoji \U0001F600",), ("",), ("鿿",)], "t string")
     assert [r[0] for r in df.select(gbk_encodable("t")).collect()] == [True, True, False, True, False]
+
+
+def test_long_and_mixed_dictionary_words_are_found(spark):
+    from inkline.operators.weights import segmented_tokens
+    df = spark.createDataFrame([(1, "基于人工神经网络模型的X光图像 Deep12学习"), (2, None)], "id long, t string")
+    words = spark.createDataFrame([("人工",), ("人工神经网络模型",), ("x光",), ("图像",), ("de",), ("12学习",)], "word string")
+    got = sorted(r.token for r in segmented_tokens(df, "id", "t", words).collect())
+    assert got == sorted(["基", "于", "人工神经网络模型", "的", "x光", "图像", "deep12", "学", "习"])
