@@ -14,12 +14,13 @@ the join is shuffled otherwise.  Aggregations on ``dst`` use partial
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkline.operators.messages import combine_messages
 from inkline.operators.relational import join_small
 
 
@@ -42,14 +43,9 @@ def citation_counts(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("citations"), F.countDistinct("src").alias("citing"))
 
 
-def aggregate_messages(edges: DataFrame, frontier: DataFrame, key: str = "id") -> DataFrame:
-    """Send 1 along every edge leaving a frontier vertex and sum per ``(center, dst)``.
-
-    ``frontier`` holds ``(center, <key>)``; the result ``(center, id, n)`` is
-    the number of edges from the frontier to ``id``, repeats counted.
-    """
-    walked = join_small(edges, frontier.withColumnRenamed(key, "src"), "src")
-    return walked.groupBy("center", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+def edges_from(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Edges leaving the papers ``(center, id)``, with their center."""
+    return join_small(edges, frontier.withColumnRenamed("id", "src"), "src", spread="dst")
 
 
 def out_neighbors(edges: DataFrame, centers: DataFrame) -> DataFrame:
@@ -59,12 +55,13 @@ def out_neighbors(edges: DataFrame, centers: DataFrame) -> DataFrame:
 
 def edge_multiplicity(edges: DataFrame, centers: DataFrame) -> DataFrame:
     """How many edges link each center to each paper it cites ``(center, id, n)``."""
-    return aggregate_messages(edges, centers.select("center", F.col("center").alias("id")))
+    frontier = centers.select("center", F.col("center").alias("id"))
+    return combine_messages(edges_from(edges, frontier), F.lit(1), group_cols=["center"]).withColumnRenamed("value", "n")
 
 
 def second_neighbors(edges: DataFrame, first: DataFrame) -> DataFrame:
     """Distinct papers cited by any first-hop paper ``(center, id)``; may hold the center and hop-1 ids."""
-    return aggregate_messages(edges, first).select("center", "id")
+    return edges_from(edges, first).select("center", F.col("dst").alias("id")).distinct()
 
 
 def except_ids(second: DataFrame, first: DataFrame) -> DataFrame:
@@ -78,38 +75,54 @@ def present_centers(edges: DataFrame, centers: DataFrame) -> DataFrame:
     return join_small(ends, centers, "center", "left_semi").distinct()
 
 
-@dataclass
 class EgoGraphs:
     """Two-hop neighbourhoods of many centers and their induced subgraphs.
 
-    Intermediate tables are persisted once and shared by every output, so
-    the edge table is scanned three times in all: edges leaving the centers,
-    edges leaving the first hop, edges leaving the whole id set.
+    Each table is worked out when it is first asked for, persisted, and shared by the later ones.
+    The edge table is scanned three times at most: for edges leaving the centers,
+    the first hop, and the whole id set.
     """
 
-    edges: DataFrame
-    centers: DataFrame
-
-    def __post_init__(self) -> None:
-        self.centers = self.centers.select("center").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        self.multiplicity = edge_multiplicity(self.edges, self.centers).persist(StorageLevel.MEMORY_AND_DISK)
-        self.hop1 = self.multiplicity.select("center", "id")
-        self.hop2 = second_neighbors(self.edges, self.hop1).persist(StorageLevel.MEMORY_AND_DISK)
-        self.present = present_centers(self.edges, self.centers).persist(StorageLevel.MEMORY_AND_DISK)
-        self.ids = (self.centers.select("center", F.col("center").alias("id"))
-                    .unionByName(self.hop1).unionByName(self.hop2).distinct()
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-        self.vertices = (self.present.select("center", F.col("center").alias("id"))
-                         .unionByName(self.hop1).unionByName(self.hop2).distinct()
-                         .persist(StorageLevel.MEMORY_AND_DISK))
-        self.induced_edges = self._induced_edges().persist(StorageLevel.MEMORY_AND_DISK)
-
-    def _induced_edges(self) -> DataFrame:
-        leaving = join_small(self.edges, self.ids.withColumnRenamed("id", "src"), "src")
+    def __init__(self, edges: DataFrame, centers: DataFrame):
+        self.edges = edges
+        self._persisted: list[DataFrame] = []
+        self.centers = self._persist(centers.select("center").distinct())
+
+    def _persist(self, df: DataFrame) -> DataFrame:
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    @cached_property
+    def multiplicity(self) -> DataFrame:
+        return self._persist(edge_multiplicity(self.edges, self.centers))
+
+    @cached_property
+    def hop1(self) -> DataFrame:
+        return self.multiplicity.select("center", "id")
+
+    @cached_property
+    def hop2(self) -> DataFrame:
+        return self._persist(second_neighbors(self.edges, self.hop1))
+
+    @cached_property
+    def ids(self) -> DataFrame:
+        return self._persist(self._with_hops(self.centers))
+
+    @cached_property
+    def vertices(self) -> DataFrame:
+        return self._persist(self._with_hops(present_centers(self.edges, self.centers)))
+
+    def _with_hops(self, centers: DataFrame) -> DataFrame:
+        return (centers.select("center", F.col("center").alias("id"))
+                .unionByName(self.hop1).unionByName(self.hop2).distinct())
+
+    @cached_property
+    def induced_edges(self) -> DataFrame:
+        leaving = edges_from(self.edges, self.ids)
         # Keyed on dst, where citation skew lives: broadcast when the id sets are proven small,
         # otherwise a shuffled semi-join that AQE can split on a hot key.
         inside = join_small(leaving, self.ids.withColumnRenamed("id", "dst"), ["center", "dst"], "left_semi")
-        return inside.groupBy("center", "src", "dst").agg(F.count(F.lit(1)).alias("edges"))
+        return self._persist(inside.groupBy("center", "src", "dst").agg(F.count(F.lit(1)).alias("edges")))
 
     def sizes(self) -> DataFrame:
         """Per center: hop-1, hop-2, id set, subgraph vertex and subgraph edge counts."""
@@ -126,6 +139,5 @@ class EgoGraphs:
                                       for c in ("hop1", "hop2", "ego_ids", "vertices", "edges")])
 
     def release(self) -> None:
-        for df in (self.centers, self.multiplicity, self.hop2, self.present, self.ids, self.vertices,
-                   self.induced_edges):
+        for df in self._persisted:
             df.unpersist()

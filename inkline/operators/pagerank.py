@@ -30,6 +30,10 @@ shuffles only the partially aggregated messages and the links never move.  After
 session's checkpoint folder, which cuts the plan and bounds what a lost
 executor recomputes; then the senders are counted, the only value brought to
 the driver.  Extra rounds after convergence are exact no-ops.
+
+A survey paper may cite a large share of all papers.  The links of such a source are cut
+into parts that lie in different buckets, and each round copies the source's state row, not
+its links, to all of them.
 """
 
 from __future__ import annotations
@@ -37,9 +41,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkline.operators.messages import combine_messages
+from inkline.operators.relational import hot_keys, join_split
 from inkline.session import checkpoint_root, scratch_path
 
 TOLERANCE = 0.01
@@ -53,15 +60,18 @@ class RoundLimitError(RuntimeError):
     """Raised instead of returning partial ranks when the round limit is reached."""
 
 
-def weighted_edges(edges: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """``(group..., src, dst, w)`` with parallel edges merged: w = multiplicity / out-degree."""
-    g = list(group_cols)
+def merged_edges(edges: DataFrame, g: list[str]) -> DataFrame:
+    """``(group..., src, dst, n)`` with parallel edges counted."""
     if "n" in edges.columns:
-        mult = edges.select(*g, "src", "dst", F.col("n").cast("double").alias("n"))
-    else:
-        mult = edges.groupBy(*g, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    deg = mult.groupBy(*g, "src").agg(F.sum("n").alias("deg"))
-    return mult.join(deg, [*g, "src"]).select(*g, "src", "dst", (F.col("n") / F.col("deg")).alias("w"))
+        return edges.select(*g, "src", "dst", F.col("n").cast("double").alias("n"))
+    return edges.groupBy(*g, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def weighted_edges(merged: DataFrame, g: list[str], hot: DataFrame | None) -> DataFrame:
+    """``(group..., src, dst, w)`` with w = multiplicity / out-degree; ``hot`` sources are split."""
+    deg = merged.groupBy(*g, "src").agg(F.sum("n").alias("deg"))
+    joined = merged.join(deg, [*g, "src"]) if hot is None else join_split(merged, deg, [*g, "src"], hot, "dst")
+    return joined.select(*g, "src", "dst", (F.col("n") / F.col("deg")).alias("w"))
 
 
 def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, damp: float) -> DataFrame:
@@ -73,29 +83,55 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
     edges carry messages from senders.  A vertex that receives its first
     message joins the state.  Adding zeros keeps the sums exact, so a round
     after convergence changes nothing.
-    """
-    j = state.join(links, [*g, "src"])
-    j = j.where(F.col("self") | (F.col("delta") > tol))
-    carried = F.when(F.col("self"), F.col("acc")).otherwise(F.lit(0.0))
-    message = F.when(F.col("self"), F.lit(0.0)).otherwise(F.col("delta") * F.col("w"))
-    agg = j.groupBy(*g, "dst").agg(F.sum(carried).alias("acc"), F.sum(message).alias("s"))
-    got = F.lit(damp) * F.col("s")
-    return agg.select(*g, F.col("dst").alias("src"), (F.col("acc") + got).alias("acc"), got.alias("delta"))
 
-
-def write_links(edges: DataFrame, verts: DataFrame, g: list[str], name: str, path: str) -> DataFrame:
+    If links are split, the state also holds each vertex's number of ``parts``, and a vertex goes to
+    all of them.
+    """
+    keys, split = [*g, "src"], "part" in links.columns
+    if split:
+        state = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        keys.append("part")
+    carried = F.when(F.col("self"), F.col("acc")).otherwise(F.lit(0.0)).alias("acc")
+    message = F.when(F.col("self"), F.lit(0.0)).otherwise(F.col("delta") * F.col("w")).alias("got")
+    parts = [F.col("dst_parts").alias("parts")] if split else []
+
+    def combine(m: Column) -> Column:
+        return F.struct(F.sum(m["acc"]).alias("acc"), F.sum(m["got"]).alias("got"), *[F.max(m["parts"]).alias("parts") for _ in parts])
+
+    told = combine_messages(state.join(links, keys), F.struct(carried, message, *parts), combine,
+                            F.col("self") | (F.col("delta") > tol), g)
+    got = F.lit(damp) * F.col("value.got")
+    return told.select(*g, F.col("id").alias("src"), (F.col("value.acc") + got).alias("acc"), got.alias("delta"),
+                       *["value.parts" for _ in parts])
+
+
+def write_links(edges: DataFrame, verts: DataFrame, g: list[str], name: str, path: str,
+                split_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Weighted edges plus one self row per vertex, as table ``name`` in ``path`` bucketed by ``(group, src)``.
 
     There are as many buckets as shuffle partitions; with any other number the rounds would deal the links out again.
+    Sources with too many links for one task are returned beside the table.  If there are any, buckets also
+    go by ``part``, so that the links of such a source lie in several, and ``dst_parts`` says how many parts the target has.
     """
     spark = edges.sparkSession
-    all_links = (weighted_edges(edges, g).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
+    merged = merged_edges(edges, g).persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_keys(merged, [*g, "src"], split_rows)
+    all_links = (weighted_edges(merged, g, hot).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
                  .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
                                            F.lit(0.0).alias("w"), F.lit(True).alias("self"))))
+    keys = [*g, "src"]
+    if hot is not None:
+        of_src = F.broadcast(hot)
+        of_dst = F.broadcast(hot.select(*g, F.col("src").alias("dst"), F.col("parts").alias("dst_parts")))
+        part = F.when(F.col("self"), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1)))).cast("int")
+        all_links = (all_links.join(of_src, keys, "left").withColumn("part", part).drop("parts")
+                     .join(of_dst, [*g, "dst"], "left").withColumn("dst_parts", F.coalesce("dst_parts", F.lit(1))))
+        keys.append("part")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Dealt out by bucket first, each task writes one file.
-    all_links.repartition(buckets, *g, "src").write.bucketBy(buckets, *g, "src").sortBy(*g, "src").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    all_links.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    merged.unpersist()
+    return spark.table(name), hot
 
 
 def drop_links(spark: SparkSession, name: str, path: str) -> None:
@@ -107,13 +143,14 @@ def drop_links(spark: SparkSession, name: str, path: str) -> None:
 
 def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[str] = (),
                    tol: float = TOLERANCE, reset: float = RESET, max_rounds: int = MAX_ROUNDS,
-                   rounds_per_pass: int = ROUNDS_PER_PASS) -> DataFrame:
+                   rounds_per_pass: int = ROUNDS_PER_PASS, split_rows: int | None = None) -> DataFrame:
     """Ranks ``(group..., id, rank)`` of every vertex.
 
     ``vertices`` holds ``(group..., id)``; ``edges`` holds ``(group..., src,
     dst)`` and optionally a multiplicity ``n``.  Every edge endpoint must be a
     vertex of the same group.  Rounds run ``rounds_per_pass`` at a time in
-    one plan; the state is then checkpointed and its senders counted.
+    one plan; the state is then checkpointed and its senders counted.  A source with too many links
+    for one task (more than ``split_rows``, if given) has them dealt out to several.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
@@ -128,7 +165,11 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
     rounds = 0
     name, path = f"pagerank_links_{uuid.uuid4().hex[:12]}", scratch_path(spark, "pagerank_links")
     try:
-        links = write_links(edges, verts, g, name, path)
+        links, hot = write_links(edges, verts, g, name, path, split_rows)
+        parts = []
+        if hot is not None:
+            parts = ["parts"]
+            state = state.join(F.broadcast(hot), [*g, "src"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
         while senders > 0:
             if rounds >= max_rounds:
                 raise RoundLimitError(f"PageRank still had {senders} senders after {rounds} rounds")
@@ -138,7 +179,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
             rounds += rounds_per_pass
             done = step.checkpoint(eager=True)
             received.append(done.where(F.col("acc") != 0).select(*g, "src", "acc"))
-            state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), "delta")
+            state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), "delta", *parts)
             senders = state.count()
     finally:
         drop_links(spark, name, path)

@@ -6,7 +6,7 @@
   from a table with one row per block.
 * ``last_per_key`` keeps the value of the latest row per key (map overwrite).
 * ``join_small`` broadcasts a side only after counting it, and shuffles beyond
-  the bound.
+  the bound; ``join_split`` shuffles so that no task gets all rows of a frequent key.
 * ``group_positions`` / ``global_positions`` number rows in a total order;
   ``spread_group_positions`` numbers within groups from one global
   range-partitioned sort, so a huge group is never one task.
@@ -25,6 +25,8 @@ from inkline.session import checkpoint_root
 FILL_BLOCK_ROWS = 1 << 16
 # Largest row count a side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# A key with fewer rows than this is never worth splitting.
+SPLIT_ROWS = 10_000
 
 
 def forward_fill(df: DataFrame, partition_cols: Sequence[str], order_col: str,
@@ -73,16 +75,44 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return agg.select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], split_rows: int | None = None) -> DataFrame | None:
+    """Keys with more rows than one task should take, and the number of ``parts`` to cut each into; None if there are none.
+
+    ``df`` should be cheap to count.  By default a task should take the table's rows divided by the number of shuffle
+    partitions; there are never more such keys than partitions, so their list can always be broadcast.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    limit = split_rows or max(SPLIT_ROWS, df.count() // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > limit)
+    hot = counts.select(*keys, F.ceil(F.col("rows") / limit).cast("int").alias("parts")).checkpoint()
+    return None if hot.isEmpty() else hot
+
+
+def join_split(big: DataFrame, small: DataFrame, on: Sequence[str], hot: DataFrame, spread: str, how: str = "inner") -> DataFrame:
+    """Join whose ``hot`` keys are cut into parts: ``big``'s rows by their ``spread`` column, ``small``'s are copied to all.
+
+    ``how`` may be inner, left, left_semi or left_anti.
+    """
+    parts = F.coalesce("__parts", F.lit(1))
+    hot = F.broadcast(hot.withColumnRenamed("parts", "__parts"))
+    dealt = big.join(hot, on, "left").withColumn("__part", F.pmod(F.xxhash64(spread), parts).cast("int")).drop("__parts")
+    copied = small.join(hot, on, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
+    return dealt.join(copied, [*on, "__part"], how).drop("__part")
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, spread: str | None = None) -> DataFrame:
     """Join, broadcasting ``small`` only if it is proven to hold at most ``max_rows`` rows.
 
-    ``small`` should be cheap to count (cached, checkpointed or tiny); above
-    the bound the join is left to the planner and AQE.
+    ``small`` should be cheap to count (cached, checkpointed or tiny).  Above the bound both sides are
+    shuffled; ``spread`` names a column of ``big`` by which the rows of frequent keys are then split.
     """
-    n = small.limit(max_rows + 1).count()
-    right = F.broadcast(small) if n <= max_rows else small
-    return big.join(right, on, how)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = hot_keys(big, keys) if spread else None
+    return big.join(small, on, how) if hot is None else join_split(big, small, keys, hot, spread, how)
 
 
 def rank_order(rank_col: str = "rank", id_col: str = "id", digits: int = 9) -> list[Column]:

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkline.operators import graph as G
+from inkline.operators.messages import aggregate_messages
 from inkline.operators.pagerank import delta_pagerank
 from inkline.operators.relational import join_small, rank_order
 from inkline.plans.common import attach_titles, centers_of, edges_of, one_center, rank_neighbourhoods
 from inkline.session import scratch_path
 from inkline.sinks.files import quarantine, write_id_sets, write_rank_files
-from inkline.sources.edges import classify_edge_lines, edge_line_rejects
-from inkline.sources.tables import read_table
+from inkline.sources.edges import classify_edge_lines, edge_line_rejects, edge_pairs
+from inkline.sources.tables import read_table, request_centers
 from inkline.sources.textfiles import read_id_sets, read_rank_files
 from inkline.sources.titles import read_title_map, title_map_rejects
 
@@ -125,6 +126,29 @@ def ego_pagerank_requests(spark: SparkSession, root: str, k: int = 5) -> DataFra
     return ranked
 
 
+def ego_pagerank_hubs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ranks of neighbourhoods around survey papers, which may hold a large share of all edges: ``(center, id, rank)``.
+
+    The edges are those of the edge list and of the survey papers' own list.  Every neighbourhood is ranked whole; a paper
+    with very many citations has them dealt out to several tasks in every round.  One ``id rank`` file per center, best
+    first, is written below ``out``, by default a new folder.
+    """
+    lines = read_table(spark, root, "edge_lines").unionByName(read_table(spark, root, "survey_lines"))
+    edges = edge_pairs(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked, ego = rank_neighbourhoods(edges, request_centers(read_table(spark, root, "survey_requests")))
+    write_rank_files(ranked, out or scratch_path(spark, "survey_ranks"))
+    ego.release()
+    edges.unpersist()
+    return ranked.select("center", "id", "rank")
+
+
+def default_messages(spark: SparkSession, root: str) -> DataFrame:
+    """What each paper receives if every paper shares 1 equally among its citations: ``(id, value)``."""
+    edges = edges_of(spark, root)
+    vertices = G.build_graph(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    return aggregate_messages(edges, vertices, 1 / F.col("src_out_degree"), ends=["src"])
+
+
 def ego_top5_requests(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The five best-ranked papers of every requested neighbourhood."""
     ranked, _ = rank_neighbourhoods(edges_of(spark, root), centers_of(spark, root))

@@ -12,7 +12,7 @@ import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "inkline" / "plans" / "sql"
 TABLES = ("dump_lines", "edge_lines", "title_lines", "rank_requests", "crawl_groups", "listing_pages",
-          "topic_pages", "numbered_lines", "store_docs")
+          "topic_pages", "numbered_lines", "store_docs", "archive_lines", "survey_lines", "survey_requests")
 
 
 def data_dir(scale: str) -> str:

@@ -124,7 +124,7 @@ def test_rounds_never_shuffle_the_links(spark):
     edges = fitted_edges(spark).withColumn("center", F.lit(56).cast("long"))
     verts = graph_vertices(edges).withColumn("center", F.lit(56).cast("long"))
     name, path = "pagerank_links_of_test", scratch_path(spark, "links")
-    links = write_links(edges, verts, ["center"], name, path)
+    links, _ = write_links(edges, verts, ["center"], name, path)
     state = verts.select("center", F.col("id").alias("src"), F.lit(0.0).alias("acc"), F.lit(0.15).alias("delta"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
