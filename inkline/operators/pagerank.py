@@ -84,21 +84,16 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
     message joins the state.  Adding zeros keeps the sums exact, so a round
     after convergence changes nothing.
 
-    If links are split, the state also holds each vertex's number of ``parts``, and a vertex goes to
-    all of them.
+    If links are split, the state also holds each vertex's number of ``parts``.
     """
-    keys, split = [*g, "src"], "part" in links.columns
-    if split:
-        state = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        keys.append("part")
     carried = F.when(F.col("self"), F.col("acc")).otherwise(F.lit(0.0)).alias("acc")
     message = F.when(F.col("self"), F.lit(0.0)).otherwise(F.col("delta") * F.col("w")).alias("got")
-    parts = [F.col("dst_parts").alias("parts")] if split else []
+    parts = [F.col("dst_parts").alias("parts")] if "part" in links.columns else []
 
     def combine(m: Column) -> Column:
         return F.struct(F.sum(m["acc"]).alias("acc"), F.sum(m["got"]).alias("got"), *[F.max(m["parts"]).alias("parts") for _ in parts])
 
-    told = combine_messages(state.join(links, keys), F.struct(carried, message, *parts), combine,
+    told = combine_messages(join_links(state, links, g), F.struct(carried, message, *parts), combine,
                             F.col("self") | (F.col("delta") > tol), g)
     got = F.lit(damp) * F.col("value.got")
     return told.select(*g, F.col("id").alias("src"), (F.col("value.acc") + got).alias("acc"), got.alias("delta"),
@@ -107,31 +102,51 @@ def _one_round(state: DataFrame, links: DataFrame, g: list[str], tol: float, dam
 
 def write_links(edges: DataFrame, verts: DataFrame, g: list[str], name: str, path: str,
                 split_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Weighted edges plus one self row per vertex, as table ``name`` in ``path`` bucketed by ``(group, src)``.
-
-    There are as many buckets as shuffle partitions; with any other number the rounds would deal the links out again.
-    Sources with too many links for one task are returned beside the table.  If there are any, buckets also
-    go by ``part``, so that the links of such a source lie in several, and ``dst_parts`` says how many parts the target has.
-    """
-    spark = edges.sparkSession
+    """Weighted edges plus one self row per vertex, stored by ``store_links``, and the sources that are split."""
     merged = merged_edges(edges, g).persist(StorageLevel.MEMORY_AND_DISK)
     hot = hot_keys(merged, [*g, "src"], split_rows)
     all_links = (weighted_edges(merged, g, hot).select(*g, "src", "dst", "w", F.lit(False).alias("self"))
                  .unionByName(verts.select(*g, F.col("id").alias("src"), F.col("id").alias("dst"),
                                            F.lit(0.0).alias("w"), F.lit(True).alias("self"))))
+    links = store_links(all_links, g, hot, name, path)
+    merged.unpersist()
+    return links, hot
+
+
+def store_links(links: DataFrame, g: list[str], hot: DataFrame | None, name: str, path: str) -> DataFrame:
+    """Store ``(group..., src, dst, ..., self)`` as table ``name`` in ``path``, bucketed by ``(group, src)``.
+
+    There are as many buckets as shuffle partitions; with any other number the rounds would deal the links out again.
+    With ``hot`` sources, buckets also go by ``part``, so that the links of such a source lie in several, and
+    ``dst_parts`` says how many parts the target has.
+    """
+    spark = links.sparkSession
     keys = [*g, "src"]
     if hot is not None:
-        of_src = F.broadcast(hot)
         of_dst = F.broadcast(hot.select(*g, F.col("src").alias("dst"), F.col("parts").alias("dst_parts")))
         part = F.when(F.col("self"), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1)))).cast("int")
-        all_links = (all_links.join(of_src, keys, "left").withColumn("part", part).drop("parts")
-                     .join(of_dst, [*g, "dst"], "left").withColumn("dst_parts", F.coalesce("dst_parts", F.lit(1))))
+        links = (links.join(F.broadcast(hot), keys, "left").withColumn("part", part).drop("parts")
+                 .join(of_dst, [*g, "dst"], "left").withColumn("dst_parts", F.coalesce("dst_parts", F.lit(1))))
         keys.append("part")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Dealt out by bucket first, each task writes one file.
-    all_links.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
-    merged.unpersist()
-    return spark.table(name), hot
+    links.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def join_links(state: DataFrame, links: DataFrame, g: list[str]) -> DataFrame:
+    """Join the state with stored links; if links are split, each state row goes to all ``parts`` of its vertex."""
+    if "part" not in links.columns:
+        return state.join(links, [*g, "src"])
+    state = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return state.join(links, [*g, "src", "part"])
+
+
+def with_parts(state: DataFrame, g: list[str], hot: DataFrame | None) -> DataFrame:
+    """Add each vertex's number of ``parts`` if links are split."""
+    if hot is None:
+        return state
+    return state.join(F.broadcast(hot), [*g, "src"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
 
 
 def drop_links(spark: SparkSession, name: str, path: str) -> None:
@@ -166,10 +181,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
     name, path = f"pagerank_links_{uuid.uuid4().hex[:12]}", scratch_path(spark, "pagerank_links")
     try:
         links, hot = write_links(edges, verts, g, name, path, split_rows)
-        parts = []
-        if hot is not None:
-            parts = ["parts"]
-            state = state.join(F.broadcast(hot), [*g, "src"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        state = with_parts(state, g, hot)
         while senders > 0:
             if rounds >= max_rounds:
                 raise RoundLimitError(f"PageRank still had {senders} senders after {rounds} rounds")
@@ -179,7 +191,7 @@ def delta_pagerank(vertices: DataFrame, edges: DataFrame, group_cols: Sequence[s
             rounds += rounds_per_pass
             done = step.checkpoint(eager=True)
             received.append(done.where(F.col("acc") != 0).select(*g, "src", "acc"))
-            state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), "delta", *parts)
+            state = done.where(F.col("delta") > tol).select(*g, "src", F.lit(0.0).alias("acc"), *state.columns[len(g) + 2:])
             senders = state.count()
     finally:
         drop_links(spark, name, path)

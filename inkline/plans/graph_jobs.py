@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from inkline.operators import graph as G
 from inkline.operators.messages import aggregate_messages
 from inkline.operators.pagerank import delta_pagerank
+from inkline.operators.related import related_papers
 from inkline.operators.relational import join_small, rank_order
 from inkline.plans.common import attach_titles, centers_of, edges_of, one_center, rank_neighbourhoods
 from inkline.session import scratch_path
@@ -142,6 +143,11 @@ def ego_pagerank_hubs(spark: SparkSession, root: str, out: str | None = None) ->
     return ranked.select("center", "id", "rank")
 
 
+def related_papers_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every cited paper the ``k`` papers most often cited together with it."""
+    return related_papers(edge_pairs(read_table(spark, root, "edge_lines")), k)
+
+
 def default_messages(spark: SparkSession, root: str) -> DataFrame:
     """What each paper receives if every paper shares 1 equally among its citations: ``(id, value)``."""
     edges = edges_of(spark, root)

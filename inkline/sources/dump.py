@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkline.functions.text import drop_cr, strip_ws, to_long
+from inkline.functions.text import drop_cr, keyword_list, strip_ws, to_long
 from inkline.operators.relational import FILL_BLOCK_ROWS, forward_fill, last_per_key
 
 # One-character tags that follow '#'; '#index' is matched before them.
@@ -119,3 +119,45 @@ def index_line_rejects(lines: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> D
     """``#index`` lines whose id is not a base-10 64-bit integer."""
     idx = _index_lines(lines, block_rows).where(F.col("id").isNull())
     return idx.select("file", "line_no", F.lit("bad_id").alias("reason"), "value")
+
+
+def paper_records(lines: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> DataFrame:
+    """Whole records of the dump, one row each, also of records that cannot become a paper.
+
+    A record is a run of lines between blank ones, wherever reading splits cut the file: each line learns
+    the latest blank line before it, and the lines of a record are brought together by it.  ``reason`` is NULL
+    for papers; ``line_no`` is the record's first line.  The title is the latest one at or before the
+    record's ``#index`` line, even if it stands in an earlier record.  An abstract goes on in later untagged lines.
+    """
+    tagged = dump_line_tags(lines)
+    blank = F.col("tag").isNull() & (strip_ws("payload") == "")
+    filled = forward_fill(
+        tagged, ["file"], "line_no",
+        {"__record": F.when(blank, F.col("line_no")), "__title": F.when(F.col("tag") == "*", F.col("payload"))},
+        block_rows=block_rows).where(~blank)
+    line = F.struct("line_no", "tag", "payload", F.when(F.col("tag") == "index", F.col("__title")).alias("title"))
+    records = filled.groupBy("file", "__record").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+
+    def tagged_lines(tag: str) -> Column:
+        return F.filter("lines", lambda x: x["tag"] == tag)
+
+    def first(tag: str) -> Column:
+        return F.get(tagged_lines(tag), 0)
+
+    def abstract_part(x: Column) -> Column:
+        start = F.col("abstract_from")
+        return (x["line_no"] == start) | (x["tag"].isNull() & (x["line_no"] > start))
+
+    records = records.withColumns({"index_line": first("index"), "abstract_from": first("!")["line_no"]})
+    year, venue = strip_ws(first("t")["payload"]), strip_ws(first("c")["payload"])
+    paper_id = to_long(strip_ws(F.col("index_line.payload")))
+    reason = F.when(F.col("index_line").isNull(), F.lit("no_id")).when(paper_id.isNull(), F.lit("bad_id"))
+    return records.select(
+        "file", F.col("lines")[0]["line_no"].alias("line_no"), reason.alias("reason"), paper_id.alias("id"),
+        F.coalesce("index_line.title", F.lit("")).alias("title"),
+        keyword_list(first("@")["payload"]).alias("authors"),
+        F.when(year.rlike(r"^[0-9]{4}\z"), year).cast("int").alias("year"),
+        F.when(venue != "", venue).alias("venue"),
+        F.when(F.col("abstract_from").isNotNull(),
+               F.array_join(F.transform(F.filter("lines", abstract_part), lambda x: x["payload"]), " ")).alias("abstract"),
+        F.filter(F.transform(tagged_lines("%"), lambda x: to_long(strip_ws(x["payload"]))), lambda x: x.isNotNull()).alias("cites"))
