@@ -9,6 +9,9 @@ The global newest-first order is a range-partitioned sort.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +39,8 @@ def latest_fetch(pages: DataFrame, key: str = "url") -> DataFrame:
     return last_per_key(pages, [key], ["fetched_at", "page_id"], ["page_id"])
 
 
-def page_plan(groups: DataFrame, listing_pages: DataFrame, prefix: str = LISTING_URL_PREFIX) -> DataFrame:
-    """Listing pages to read per group, numbered from 1, with the stored fetch of each URL.
+def planned_pages(groups: DataFrame, prefix: str = LISTING_URL_PREFIX) -> DataFrame:
+    """Listing pages to read per group, numbered from 1.
 
     A limit of at most 100 is one page of that size; a larger limit is pages of
     100 at start, start+100, ... below the limit (none when start >= limit).
@@ -50,12 +53,34 @@ def page_plan(groups: DataFrame, listing_pages: DataFrame, prefix: str = LISTING
     plan = groups.select("group_name", size.alias("size"), F.posexplode(starts).alias("i", "start"))
     plan = plan.select("group_name", (F.col("i") + 1).cast("int").alias("page_no"),
                        F.col("start").cast("int").alias("start"), F.col("size").cast("int").alias("size"))
-    plan = plan.withColumn("url", listing_url(prefix=prefix))
+    return plan.withColumn("url", listing_url(prefix=prefix))
+
+
+def page_plan(groups: DataFrame, listing_pages: DataFrame, prefix: str = LISTING_URL_PREFIX) -> DataFrame:
+    """The planned pages of every group with the stored fetch of each URL."""
     stored = latest_fetch(listing_pages).withColumnRenamed("page_id", "stored_page_id")
-    return plan.join(stored, "url", "left").select(
+    return planned_pages(groups, prefix).join(stored, "url", "left").select(
         "group_name", "page_no", "start", "size", "url", "stored_page_id")
 
 
+def fetches_on(pages: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """``(report_date, url, page_id)``: each URL's latest fetch before the end of each date in UTC.
+
+    A fetch counts from its own day until the next fetch of the URL, so all dates are answered by one
+    pass over the pages.
+    """
+    by_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    spans = pages.select("url", "page_id", "fetched_at", F.lead("fetched_at").over(by_time).alias("replaced_at"))
+    ends = F.array(*[F.struct(F.lit(d).alias("report_date"), F.lit(day_end(d)).alias("end")) for d in dates])
+    current = F.filter(ends, lambda e: (F.col("fetched_at") < e["end"])
+                       & (F.col("replaced_at").isNull() | (F.col("replaced_at") >= e["end"])))
+    return spans.select("url", "page_id", F.inline(current)).select("report_date", "url", "page_id")
+
+
+def day_end(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+
+
 def join_topic_details(links: DataFrame, topic_pages: DataFrame, details_all: DataFrame) -> DataFrame:
     """Listing rows with their topic page's details; ``reason`` says why a row has none.
 
@@ -131,8 +156,8 @@ def topic_report(plan: DataFrame, joined: DataFrame, keywords: DataFrame, scope:
 
 
 def report_order(report: DataFrame) -> DataFrame:
-    """Rows sorted for reading: per group, newest post first, then crawl order."""
-    return report.sortWithinPartitions("group_name", F.desc("post_time"), "page_no", "pos")
+    """Rows sorted for reading: newest post first, then crawl order."""
+    return report.orderBy(F.desc("post_time"), "page_no", "pos", "group_name")
 
 
 def topic_counts(groups: DataFrame, plan: DataFrame, report: DataFrame) -> DataFrame:

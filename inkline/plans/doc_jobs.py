@@ -7,14 +7,17 @@ the Parquet scan instead of computing the batch number of every row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkline.functions.time import BUCKET_ORIGIN, BUCKET_WIDTH, bucket_end, bucket_no
+from inkline.operators.relational import join_small
 from inkline.operators.weights import term_frequencies
-from inkline.session import scratch_path
-from inkline.sinks.files import append_table, quarantine
+from inkline.session import checkpoint_root, scratch_path
+from inkline.sinks.files import append_table, quarantine, write_lines_per_key
 from inkline.sources.numbered import numbered_text_rejects, pair_numbered_docs, read_numbered_text, \
     title_line_rejects
 from inkline.sources.tables import read_table
@@ -77,13 +80,49 @@ def export_batch(docs: DataFrame, path: str) -> None:
         .write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
-def export_titles(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
-    """Export batch ``n``'s titles to its text file; returns ``(oid, line)`` per exported document."""
+def export_titles(spark: SparkSession, root: str, n: int = 1, out: str | None = None) -> DataFrame:
+    """Export batch ``n``'s titles to ``out/batch_no=<n>``, replacing an earlier export; ``(oid, line)`` per document.
+
+    ``out`` is by default a new folder.
+    """
     batch = scan_collection(spark, root, n)
-    export_batch(batch, f"{scratch_path(spark, 'title_exports')}/batch_no={n}")
+    export_batch(batch, f"{out or scratch_path(spark, 'title_exports')}/batch_no={n}")
     return export_lines(batch)
 
 
+def refresh_exports(docs: DataFrame, path: str, since: dt.datetime | None = None) -> DataFrame:
+    """Bring the title exports at ``path`` up to date and return the batches written, ``(batch_no)``.
+
+    Only batches with a document inserted at or after ``since`` (all, if None) are written, each whole: one UTF-8 file
+    with CR LF line ends in ``path/batch_no=<n>``, in order of insertion.  The files of other batches are not touched.
+    """
+    checkpoint_root(docs.sparkSession)
+    numbered = docs.withColumn("batch_no", bucket_no("created_at"))
+    new = numbered if since is None else numbered.where(F.col("inserted_at") >= F.lit(since))
+    changed = new.select("batch_no").distinct().checkpoint()
+    lines = join_small(numbered, changed, "batch_no", "left_semi").select(
+        "batch_no", "inserted_at", "oid", F.coalesce("title", F.lit("null")).alias("line"))
+    write_lines_per_key(lines, "batch_no", ["inserted_at", "oid"], F.col("line"), path, line_sep="\r\n", mode="overwrite", replace_keys_only=True)
+    return changed
+
+
+#: Documents inserted before this instant are there when the exports are first written.
+REFRESH_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def title_export_refresh(spark: SparkSession, root: str, cutoff: dt.datetime = REFRESH_CUTOFF, out: str | None = None) -> DataFrame:
+    """Export all batches as of ``cutoff``, then refresh them with what came later: ``(oid, batch_no, line, run)``.
+
+    ``run`` is 2 for documents of batches that the refresh wrote, else 1.  ``out`` is by default a new folder.
+    """
+    out = out or scratch_path(spark, "title_exports")
+    docs = read_table(spark, root, "store_docs")
+    refresh_exports(docs.where(F.col("inserted_at") < F.lit(cutoff)), out)
+    changed = refresh_exports(docs, out, since=cutoff).withColumn("run", F.lit(2))
+    exported = docs.select("oid", bucket_no("created_at").alias("batch_no"), F.coalesce("title", F.lit("null")).alias("line"))
+    return join_small(exported, changed, "batch_no", "left").select("oid", "batch_no", "line", F.coalesce("run", F.lit(1)).alias("run"))
+
+
 def late_doc_batches(spark: SparkSession, root: str) -> DataFrame:
     """Documents stored after their batch had closed, with the delay past the batch end in seconds."""
     docs = read_table(spark, root, "store_docs")

@@ -8,6 +8,7 @@ Those selections are semi-joins that run before ``mapInPandas``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from inkline.functions.text import flatten_newlines
 from inkline.operators import topics as T
+from inkline.operators.relational import spread_group_positions
 from inkline.plans.doc_jobs import DOC_COLUMNS
 from inkline.session import scratch_path
 from inkline.sinks.files import append_table, overwrite_partition, quarantine, write_lines_per_key
@@ -121,17 +123,68 @@ def exclude_filter_job(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("group_name", "page_id", "pos", "title", "link", "detail")
 
 
-def topic_report_job(spark: SparkSession, root: str, report_date: dt.date | None = None) -> DataFrame:
-    """The topic report of every group; writes the dated report table and per-page counts."""
+def topic_report_job(spark: SparkSession, root: str, report_date: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """The topic report of every group, newest post first.
+
+    Writes ``out/report``, of which only the partition of ``report_date`` (today) is replaced, the rejects and the
+    per-page counts; ``out`` is by default a new folder.
+    """
     run = ForumRun(spark, root)
     report = run.report().persist(StorageLevel.MEMORY_AND_DISK)
-    out = scratch_path(spark, "topic_report")
+    out = out or scratch_path(spark, "topic_report")
     quarantine(run.rejects(), f"{out}/rejects")
     day = (report_date or dt.datetime.now(dt.timezone.utc).date()).isoformat()
     overwrite_partition(T.report_order(report.withColumn("report_date", F.lit(day))), f"{out}/report",
                         "report_date")
-    T.topic_counts(run.groups, run.plan, report).write.parquet(f"{out}/counts")
-    return report
+    T.topic_counts(run.groups, run.plan, report).write.mode("overwrite").parquet(f"{out}/counts")
+    return T.report_order(report)
+
+
+#: The last day of each month from January to July 2026.
+BACKFILL_DATES = [dt.date(2026, month + 1, 1) - dt.timedelta(days=1) for month in range(1, 8)]
+BACKFILL_COLUMNS = ["group_name", "position", "title", "link", "post_time", "detail"]
+
+
+def dated_reports(groups: DataFrame, listing: DataFrame, topic_pages: DataFrame, dates: Sequence[dt.date], tz: str = TZ) -> DataFrame:
+    """The report of each date from what had been fetched by its end: ``(report_date, group_name, position, ...)``.
+
+    Every page is parsed once, however many dates it counts for.
+    """
+    plan = T.planned_pages(groups).join(T.fetches_on(listing, dates), "url").select("report_date", "group_name", "page_no", "page_id") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    links = H.extract_topic_links(listing.join(plan.select("page_id").distinct(), "page_id", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+    listed = topic_pages.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+    chosen = T.fetches_on(listed, dates).withColumnsRenamed({"url": "link", "page_id": "topic_page_id"}).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = H.extract_topic_details(listed.join(chosen.select(F.col("topic_page_id").alias("page_id")).distinct(), "page_id", "left_semi"), tz)
+    details = parsed.select(F.col("page_id").alias("topic_page_id"), "post_time", "detail")
+    topics = plan.join(links, "page_id").join(chosen, ["report_date", "link"]).join(details, "topic_page_id")
+    kept = T.keyword_filter(topics, T.crawl_keywords(groups))
+    of_date = T.dedup_links(kept.withColumn("group_name", F.struct("report_date", "group_name"))).withColumn("group_name", F.col("group_name.group_name"))
+    order = [F.desc("post_time"), F.asc("page_no"), F.asc("pos")]
+    placed = spread_group_positions(of_date, ["report_date", "group_name"], order)
+    return placed.withColumn("position", F.col("position").cast("int")).select("report_date", *BACKFILL_COLUMNS)
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Stored reports in reading order."""
+    stored = spark.read.parquet(path).where("position is not null")
+    return stored.select("report_date", *BACKFILL_COLUMNS).orderBy("report_date", "group_name", "position")
+
+
+def topic_report_backfill(spark: SparkSession, root: str, dates: Sequence[dt.date] = tuple(BACKFILL_DATES), out: str | None = None) -> DataFrame:
+    """Past topic reports, each from the pages fetched by the end of its date; read back in reading order.
+
+    The table at ``out`` (by default a new folder) is partitioned by ``report_date``.  Only the given dates are
+    replaced; a date without topics is stored as one row without a position, so that it replaces an earlier report too.
+    """
+    out = out or scratch_path(spark, "topic_reports")
+    reports = dated_reports(*_tables(spark, root), dates).persist(StorageLevel.MEMORY_AND_DISK)
+    asked = spark.createDataFrame([(d,) for d in dates], "report_date date")
+    empty = asked.join(reports, "report_date", "left_anti")
+    stored = reports.unionByName(empty, allowMissingColumns=True)
+    overwrite_partition(stored.repartitionByRange("report_date", "group_name", "position")
+                        .sortWithinPartitions("report_date", "group_name", "position"), out, "report_date")
+    return read_reports(spark, out).where(F.col("report_date").isin(*dates))
 
 
 def topics_global_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 
 def write_lines_per_key(df: DataFrame, key: str, order: list[str], line: Column, path: str,
-                        line_sep: str | None = None, mode: str = "errorifexists") -> None:
-    """One text file per ``key`` value under ``path/<key>=<value>/``, lines in ``order``."""
+                        line_sep: str | None = None, mode: str = "errorifexists", replace_keys_only: bool = False) -> None:
+    """One text file per ``key`` value under ``path/<key>=<value>/``, lines in ``order``.
+
+    With ``replace_keys_only``, mode ``overwrite`` leaves the files of all other keys as they are.
+    """
     out = (df.select(key, *[c for c in order if c != key], line.alias("value"))
            .repartition(key)
            .sortWithinPartitions(key, *order)
            .select(key, "value"))
     writer = out.write.mode(mode).partitionBy(key)
+    if replace_keys_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if line_sep is not None:
         writer = writer.option("lineSep", line_sep)
     writer.text(path)

@@ -153,11 +153,10 @@ def listing_rows(html: str | None) -> list[tuple[int, str | None, str | None, st
     out = []
     for pos, tr in enumerate(rows[1:], start=1):
         tds = child_elements(tr, "td")
-        anchors = child_elements(tds[0], "a") if tds else []
-        if not anchors:
+        a = next((n for n in iter_elements(tds[0]) if n.tag == "a"), None) if tds else None
+        if a is None:
             out.append((pos, None, None, "no_anchor"))
             continue
-        a = anchors[0]
         out.append((pos, (first_text(a) or "").strip(), a.attrs.get("href", "").strip(), None))
     return out
 
@@ -214,6 +213,27 @@ def listing_links_all(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "html").mapInPandas(_links_batches, LINK_SCHEMA)
 
 
+def with_topic_links(pages: DataFrame) -> DataFrame:
+    """Other columns of listing pages with ``title`` and ``link`` of each topic row that has an anchor; also for streams."""
+    @F.pandas_udf("array<struct<title: string, link: string>>")
+    def links(html: pd.Series) -> pd.Series:
+        return html.map(lambda h: [(title, link) for _, title, link, reason in listing_rows(h) if reason is None])
+
+    return pages.select(*[c for c in pages.columns if c != "html"], F.inline(links("html")))
+
+
+def with_topic_details(pages: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+    """Other columns of usable topic pages with their ``post_time`` and ``detail``; also for streams."""
+    @F.pandas_udf("post_time_str string, detail string, reason string")
+    def fields(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([topic_fields(h) for h in html], columns=["post_time_str", "detail", "reason"])
+
+    parsed = pages.withColumn("fields", fields("html")).where("fields.reason is null")
+    timed = parsed.select(*[c for c in pages.columns if c != "html"], parse_local_time(F.col("fields.post_time_str"), tz).alias("post_time"),
+                          F.col("fields.detail").alias("detail"))
+    return timed.where("post_time is not null")
+
+
 def extract_topic_links(pages: DataFrame) -> DataFrame:
     """``(page_id, pos, title, link)`` of the topic rows that have an anchor."""
     return listing_links_all(pages).where(F.col("reason").isNull()).drop("reason")

@@ -48,8 +48,10 @@ def parse_time(s):
     return local.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def brute_report(root, scope="page"):
+def brute_report(root, scope="page", until=None):
     groups, listing, topics = table(root, "crawl_groups"), table(root, "listing_pages"), table(root, "topic_pages")
+    if until is not None:
+        listing, topics = (t[pd.to_datetime(t.fetched_at, utc=True) < until] for t in (listing, topics))
     stored = latest(listing, "url")
     chosen = latest(topics, "url")
     out = []
@@ -101,6 +103,59 @@ def test_report_and_global_dedup(spark, scale):
                                                                      key=lambda x: (x[0], x[1]))
 
 
+def reading_order(r):
+    return (-r[7].timestamp(), r[2], r[3], r[0].encode())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_report_is_in_reading_order_and_replaces_its_date(spark, scale, tmp_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    want = [(r[0], r[1]) for r in sorted(brute_report(root), key=reading_order)]
+    for day in (dt.date(2026, 8, 1), dt.date(2026, 8, 2), dt.date(2026, 8, 1)):
+        assert [(r.group_name, r["index"]) for r in J.topic_report_job(spark, root, day, tmp_dir).collect()] == want
+    stored = spark.read.parquet(f"{tmp_dir}/report").groupBy("report_date").count().collect()
+    assert {r[0]: r[1] for r in stored} == {dt.date(2026, 8, 1): len(want), dt.date(2026, 8, 2): len(want)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_backfilled_reports(spark, scale, tmp_dir):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+    def expected(dates):
+        rows = []
+        for day in dates:
+            until = pd.Timestamp(day, tz="UTC") + pd.Timedelta(days=1)
+            by_group = {}
+            for r in sorted(brute_report(root, until=until), key=reading_order):
+                by_group.setdefault(r[0], []).append(r)
+            rows += [(day, g, i, r[4], r[5], r[7], r[8]) for g in sorted(by_group, key=str.encode) for i, r in enumerate(by_group[g], 1)]
+        return rows
+
+    def plain(df):
+        return [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r) for r in df.collect()]
+
+    assert plain(J.topic_report_backfill(spark, root, out=f"{tmp_dir}/reports")) == expected(J.BACKFILL_DATES)
+    before = {f: os.stat(f).st_mtime_ns for d in os.scandir(f"{tmp_dir}/reports") if d.is_dir() for f in map(lambda e: e.path, os.scandir(d))}
+    early, late = dt.date(2026, 1, 1), J.BACKFILL_DATES[3]
+    assert plain(J.topic_report_backfill(spark, root, [early, late], f"{tmp_dir}/reports")) == expected([early, late])
+    kept = [f for f in before if str(late) not in f]
+    assert kept and all(os.stat(f).st_mtime_ns == before[f] for f in kept)
+    assert plain(J.read_reports(spark, f"{tmp_dir}/reports")) == expected(sorted({early, *J.BACKFILL_DATES}))
+
+
+def test_date_without_topics_replaces_an_earlier_report(spark, tmp_dir):
+    root, path, day = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), f"{tmp_dir}/reports", dt.date(2025, 1, 1)
+    stale = spark.createDataFrame([(day, "g", 1, "t", "l", dt.datetime(2025, 1, 1), "d")], "report_date date, group_name string, position int, "
+                                  "title string, link string, post_time timestamp, detail string")
+    stale.write.partitionBy("report_date").parquet(path)
+    assert J.topic_report_backfill(spark, root, [day], path).count() == J.read_reports(spark, path).count() == 0
+
+
+def test_link_inside_other_tags_of_its_cell():
+    page = '<table class="olt"><tr></tr><tr><td><b><a href=" /t/1 ">One</a></b><a href="/t/2">Two</a></td></tr><tr><td></td><td><a href="/x">x</a></td></tr></table>'
+    assert listing_rows(page) == [(1, "One", "/t/1", None), (2, None, None, "no_anchor")]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_counts_and_newest(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)

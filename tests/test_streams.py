@@ -81,3 +81,31 @@ def test_topic_page_stream_restarts_without_repeats(spark, tmp_dir):
     assert details == [(1, "body 1"), (3, "body 3")]
     rejects = [(r["page_id"], r["reason"]) for r in spark.read.parquet(os.path.join(out, "rejects")).collect()]
     assert rejects == [(2, "bad_time")]
+
+
+def test_one_alert_for_each_topic_across_restarts(spark, tmp_dir):
+    # Groups, listings and topic pages made up for the test.
+    groups = spark.createDataFrame([("a", "red, blue", "spam"), ("b", None, " "), ("b/c", "blue", None)], "group_name string, filter_words string, exclude_words string")
+    schema = "page_id long, url string, fetched_at timestamp, html string"
+    day = dt.timedelta(days=1)
+
+    def listing(n, when, group, *topics):
+        rows = "".join(f'<tr><td><a href="/t/{t}">{title}</a></td></tr>' for t, title in topics)
+        return n, f"https://forum.example.org/group/{group}/discussion?start=0&limit=100", T0 + when * day, f'<table class="olt"><tr></tr>{rows}</table>'
+
+    def topic(n, when, detail):
+        return n, f"/t/{n}", T0 + when * day, f'<div class="topic-doc"><h3><span>u</span><span>2026-01-02 03:04:05</span></h3><div class="topic-content">{detail}</div></div>'
+
+    phases = [
+        ([listing(1, 1, "a", (1, "red"), (2, "x"), (3, "red spam"), (4, "red")), listing(2, 2, "b", (1, "x")), listing(3, 3, "A", (1, "red"))],
+         [topic(1, 4, "x"), topic(2, 2, "x"), topic(3, 2, "x")]),
+        ([listing(4, 5, "a", (1, "red"), (2, "now blue")), listing(5, 6, "b/c", (5, "x"))], [topic(4, 6, "spam"), topic(5, 5, "blue"), topic(1, 6, "red")]),
+    ]
+    land, out, ckpt = (os.path.join(tmp_dir, p) for p in ("land", "out", "ckpt"))
+    for listings, topics in phases:
+        for name, rows in (("listings", listings), ("topics", topics)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(land, name))
+        for _ in range(2):
+            S.topic_alerts_stream(spark, groups, f"{land}/listings", f"{land}/topics", out, ckpt).awaitTermination()
+    alerts = sorted((r.group_name, r.link, (r.alert_at.replace(tzinfo=dt.timezone.utc) - T0).days) for r in spark.read.parquet(out).collect())
+    assert alerts == [("a", "/t/1", 4), ("a", "/t/2", 5), ("b", "/t/1", 4), ("b", "/t/5", 6), ("b/c", "/t/5", 6)]
