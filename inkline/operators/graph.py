@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkline.operators.messages import combine_messages
 from inkline.operators.relational import join_small
+from inkline.session import checkpoint_root
 
 
 def build_graph(edges: DataFrame) -> DataFrame:
@@ -78,23 +78,20 @@ def present_centers(edges: DataFrame, centers: DataFrame) -> DataFrame:
 class EgoGraphs:
     """Two-hop neighbourhoods of many centers and their induced subgraphs.
 
-    Each table is worked out when it is first asked for, persisted, and shared by the later ones.
+    Each table is worked out when it is first asked for, checkpointed, and shared by the later ones, whose
+    plans thus stay short.
     The edge table is scanned three times at most: for edges leaving the centers,
     the first hop, and the whole id set.
     """
 
     def __init__(self, edges: DataFrame, centers: DataFrame):
+        checkpoint_root(edges.sparkSession)
         self.edges = edges
-        self._persisted: list[DataFrame] = []
-        self.centers = self._persist(centers.select("center").distinct())
-
-    def _persist(self, df: DataFrame) -> DataFrame:
-        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        return df
+        self.centers = centers.select("center").distinct().checkpoint()
 
     @cached_property
     def multiplicity(self) -> DataFrame:
-        return self._persist(edge_multiplicity(self.edges, self.centers))
+        return edge_multiplicity(self.edges, self.centers).checkpoint()
 
     @cached_property
     def hop1(self) -> DataFrame:
@@ -102,15 +99,15 @@ class EgoGraphs:
 
     @cached_property
     def hop2(self) -> DataFrame:
-        return self._persist(second_neighbors(self.edges, self.hop1))
+        return second_neighbors(self.edges, self.hop1).checkpoint()
 
     @cached_property
     def ids(self) -> DataFrame:
-        return self._persist(self._with_hops(self.centers))
+        return self._with_hops(self.centers).checkpoint()
 
     @cached_property
     def vertices(self) -> DataFrame:
-        return self._persist(self._with_hops(present_centers(self.edges, self.centers)))
+        return self._with_hops(present_centers(self.edges, self.centers)).checkpoint()
 
     def _with_hops(self, centers: DataFrame) -> DataFrame:
         return (centers.select("center", F.col("center").alias("id"))
@@ -122,7 +119,7 @@ class EgoGraphs:
         # Keyed on dst, where citation skew lives: broadcast when the id sets are proven small,
         # otherwise a shuffled semi-join that AQE can split on a hot key.
         inside = join_small(leaving, self.ids.withColumnRenamed("id", "dst"), ["center", "dst"], "left_semi")
-        return self._persist(inside.groupBy("center", "src", "dst").agg(F.count(F.lit(1)).alias("edges")))
+        return inside.groupBy("center", "src", "dst").agg(F.count(F.lit(1)).alias("edges")).checkpoint()
 
     def sizes(self) -> DataFrame:
         """Per center: hop-1, hop-2, id set, subgraph vertex and subgraph edge counts."""
@@ -137,7 +134,3 @@ class EgoGraphs:
             out = out.join(count_of(df, name, col), "center", "left")
         return out.select("center", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                       for c in ("hop1", "hop2", "ego_ids", "vertices", "edges")])
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()

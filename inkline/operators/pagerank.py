@@ -135,11 +135,15 @@ def store_links(links: DataFrame, g: list[str], hot: DataFrame | None, name: str
 
 
 def join_links(state: DataFrame, links: DataFrame, g: list[str]) -> DataFrame:
-    """Join the state with stored links; if links are split, each state row goes to all ``parts`` of its vertex."""
+    """Join the state with stored links; if links are split, each state row goes to all ``parts`` of its vertex.
+
+    Each task looks its links up in its own share of the state: nothing is broadcast by way of the driver, and
+    the links are not sorted again in every round.
+    """
     if "part" not in links.columns:
-        return state.join(links, [*g, "src"])
-    state = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return state.join(links, [*g, "src", "part"])
+        return state.hint("shuffle_hash").join(links, [*g, "src"])
+    copies = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return copies.hint("shuffle_hash").join(links, [*g, "src", "part"])
 
 
 def with_parts(state: DataFrame, g: list[str], hot: DataFrame | None) -> DataFrame:

@@ -26,7 +26,7 @@ FILL_BLOCK_ROWS = 1 << 16
 # Largest row count a side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 # A key with fewer rows than this is never worth splitting.
-SPLIT_ROWS = 10_000
+SPLIT_ROWS = 1_000
 
 
 def forward_fill(df: DataFrame, partition_cols: Sequence[str], order_col: str,

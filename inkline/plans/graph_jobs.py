@@ -136,9 +136,8 @@ def ego_pagerank_hubs(spark: SparkSession, root: str, out: str | None = None) ->
     """
     lines = read_table(spark, root, "edge_lines").unionByName(read_table(spark, root, "survey_lines"))
     edges = edge_pairs(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    ranked, ego = rank_neighbourhoods(edges, request_centers(read_table(spark, root, "survey_requests")))
+    ranked, _ = rank_neighbourhoods(edges, request_centers(read_table(spark, root, "survey_requests")))
     write_rank_files(ranked, out or scratch_path(spark, "survey_ranks"))
-    ego.release()
     edges.unpersist()
     return ranked.select("center", "id", "rank")
 
