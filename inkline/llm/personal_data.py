@@ -73,7 +73,7 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of all data in fixed formats, by kind and start; kinds count from 0 in ``KINDS``."""
     found = [(0, a, b) for a, b in _emails(text)] if "@" in text else []
     if DIGIT.search(text):
-        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+        found += [(1, *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m.groups())]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 13:
                 digits = m[0].replace(" ", "").replace("-", "")

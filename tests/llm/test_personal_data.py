@@ -8,7 +8,7 @@ import re
 import pytest
 from corpus_rows import documents, stored
 
-from inkline.llm.personal_data import KINDS, _places, labelled_values, luhn, mask_personal_data, personal_data
+from inkline.llm.personal_data import KINDS, _places, fixed_formats, labelled_values, luhn, mask_personal_data, personal_data
 
 TEXTS = ["mail a.b+c@x-y.example.org, or @x.y and q@z", "ip 10.0.0.255 and 10.0.0.256 then 1.2.3.4.5.6", "card 4111 1111 1111 1111 or 4111-1111-1111-1112",
          "call +49 (30) 1234-5678 or +1 2", "é😀 me@é.de x@ab.de", "9" * 3000, "a@b.c@d.e", None, "", "no data"]
@@ -72,3 +72,9 @@ def test_quoted_keys_and_prose_are_contexts(spark, before, after):
 
 def test_no_rows(spark):
     assert personal_data(documents(spark).limit(0)).count() == mask_personal_data(documents(spark).limit(0)).count() == 0
+
+
+def test_address_with_thousands_of_zeros():
+    text = "1.2.3." + "0" * 5000
+    assert (1, 0, len(text)) in fixed_formats(text)
+    assert not [s for s in fixed_formats(text + "256") if s[0] == 1]
