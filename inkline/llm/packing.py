@@ -33,8 +33,9 @@ from inkline.sources.tables import read_table
 
 MAX_TOKENS = 4096
 END_OF_TEXT = 1
-#: Words whose token ids a task keeps at hand.
-CACHED_WORDS = 1_000_000
+#: Memory for words whose token ids a Python worker keeps at hand, and what an entry takes besides its word and ids.
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 250
 TEXTS_AT_ONCE = 500
 
 PIECE_SCHEMA = "piece int, start long, length long, ids binary, task int, nth long"
@@ -61,6 +62,7 @@ class WordEncoder:
         self.byte_chars = {ord(c): alphabet.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
         self.marks = dict(zip(("", ".", ","), self._encode(["", ".", ","])))
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
@@ -78,11 +80,13 @@ class WordEncoder:
                 stem = stem.translate(self.byte_chars)
             self.known[w] = b"".join([id_bytes[t.id] for t in model.tokenize(stem)]) + self.marks[m[2]]
         self.known.update(zip(rest, self._encode(rest)))
+        self.known_bytes += sum(ENTRY_BYTES + len(w) + len(self.known[w]) for w in words)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; none for null."""
-        if len(self.known) > CACHED_WORDS:
+        if self.known_bytes > CACHE_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         ids = [[*map(self.known.get, w)] for w in words]
         self._learn({word for w, i in zip(words, ids) if None in i for word, known in zip(w, i) if known is None})
