@@ -1,5 +1,7 @@
 """Main text of small pages made up for the test."""
 
+import tracemalloc
+
 import pytest
 
 from inkline.llm.main_text import extract_main_text, main_text
@@ -22,6 +24,35 @@ def test_hints_never_lose_the_story(start, end):
     assert STORY in main_text(page) and "I like it" not in main_text(page)
 
 
+SHORT = "<p>The council met on Monday.</p><p>It voted for the bridge, at last.</p><p>Work begins in May.</p>"
+SHORT_TEXT = "The council met on Monday.\n\nIt voted for the bridge, at last.\n\nWork begins in May."
+LONG_THREAD = "".join(f"<p>Reader {i} has a long opinion, which goes on and on, and on.</p>" for i in range(12))
+
+
+@pytest.mark.parametrize("thread", [f'<div class="comments">{LONG_THREAD}</div>', f'<ol class="comment-list"><li>{LONG_THREAD}</li></ol>',
+                                    f'<section id="comments"><article class="comment">{LONG_THREAD}</article></section>',
+                                    f'<div class="notice">{LONG_THREAD}</div>', f"<form>{LONG_THREAD}</form>"])
+@pytest.mark.parametrize("page", ["<article>{0}{1}</article>", "<article>{0}</article>{1}", "<div><div>{0}</div>{1}</div>", "<div>{0}{1}</div>"])
+def test_long_threads_and_notices_are_left_out(page, thread):
+    assert main_text(f"<body>{page.format(SHORT, thread)}</body>") == SHORT_TEXT
+
+
+def test_linked_paragraphs_and_headlines_in_a_header():
+    linked = '<p><a href="x">The plans can be read at the town hall, on the second floor.</a></p>'
+    links = "<ul>" + "<li><a href=y>Other news</a></li>" * 5 + "</ul>"
+    page = f"<body><header><h1>The Daily</h1></header><div><header><h1>A bridge</h1></header>{SHORT}{linked}{links}</div></body>"
+    assert main_text(page) == f"A bridge\n\n{SHORT_TEXT}\n\nThe plans can be read at the town hall, on the second floor."
+
+
+@pytest.mark.parametrize("html", ["<div>" * 100_000 + "Deep, text.", "<div>Deep, text." * 50_000, "<form>Deep, text." * 50_000, "<section>" * 50_000 + "</div>" * 50_000 + "Deep, text."])
+def test_deep_nesting_takes_little_memory(html):
+    tracemalloc.start()
+    assert main_text(html).startswith("Deep, text.")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (3, "", ""), (4, "v", "<p>Only text, no more"), (None, "w", "<nav><a>x</a></nav>"), (5, "x", "<div>" * 3000 + "Deep, text.")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 text", "2 path")
