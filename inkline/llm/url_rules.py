@@ -42,15 +42,19 @@ def longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     cut = F.regexp_extract("rule", r"(?s)\A([^/]*)(.*)", 1)
     rule_keys = rules.select(F.concat(F.concat_ws(".", _top_down(cut)), F.regexp_extract("rule", r"(?s)\A([^/]*)(.*)", 2)).alias("key"), "rule").distinct()
     # A rule for a host holds for its subdomains, so a URL asks under each domain above its host.
+    # Only depths and lengths that some rule has are tried, so a URL of any length takes few rows.
     labels = _top_down(F.col("host"))
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.concat_ws(".", F.slice(labels, F.lit(1), n)))
+    sizes = rule_keys.agg(F.collect_set(F.size(F.split(cut, r"\."))).alias("depths"), F.collect_set(F.length("key")).alias("lengths")).first()
+    numbers = lambda found: F.array(*map(F.lit, sorted(found))).cast("array<int>")
+    domains = F.transform(F.filter(numbers(sizes.depths), lambda n: n <= F.size(labels)), lambda n: F.concat_ws(".", F.slice(labels, F.lit(1), n)))
     url_keys = urls.select("host", "path").distinct().withColumn("domain", F.explode(domains)) \
         .select(F.concat("domain", "path").alias("key"), "host", "path")
     both = rule_keys.unionByName(url_keys, allowMissingColumns=True)
     ordered = both.orderBy("key", F.col("rule").asc_nulls_last()).withColumn("part", F.spark_partition_id()).checkpoint()
 
-    firsts = ordered.groupBy("part").agg(F.min("key").alias("first")).where("first != ''")
-    starts = firsts.select("part", F.explode(F.transform(F.sequence(F.lit(1), F.length("first")), lambda n: F.substring("first", F.lit(1), n))).alias("key"))
+    firsts = ordered.groupBy("part").agg(F.min("key").alias("first"))
+    starts = firsts.select("part", F.explode(F.transform(F.filter(numbers(sizes.lengths), lambda n: n <= F.length("first")),
+                                                         lambda n: F.substring("first", F.lit(1), n))).alias("key"))
     open_at: dict[int, list[tuple[str, str]]] = {}  # a few nested rules for each task
     for part, key, rule in starts.join(rule_keys, "key").select("part", "key", "rule").collect():
         open_at.setdefault(part, []).append((key, rule))
@@ -85,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], default: str = DEFAUL
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    table = spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    table = spark.createDataFrame([*rules.items()], "rule string, verdict string")
     found = longest_rules(urls, table.select("rule")).join(table, "rule")
     return urls.join(found, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

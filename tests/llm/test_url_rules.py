@@ -30,3 +30,10 @@ def test_verdicts(spark):
     check(pages.limit(0), RULES)
     check(stored(spark, "pages"), RULES)
     check(stored(spark, "pages", "odd"), RULES)
+
+
+def test_very_long_urls(spark):
+    urls = ["http://example.com/de/" + "x" * 200_000, "http://" + "a." * 50_000 + "example.net/en/1", "http://net/" + "/" * 100_000]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    check(pages, RULES)
+    check(pages, {})
