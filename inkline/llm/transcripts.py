@@ -28,7 +28,10 @@ BLOCK_LINES = 4096
 #: Markers in a smaller share of the known lines are read as one unknown marker.
 MIN_MARKER_SHARE = 1e-4
 
-MARKER = r"\A[\s>*#\[<|]*([A-Za-z]{1,12})[\]*|>]*\s?[:>|][*\]]*\s*"
+#: A role's own markers stand on at least this share of its turns; others, such as ``https:``, belong to the text.
+OWN_MARKER_SHARE = 0.01
+
+MARKER = r"\A[\s>*#\[<|]*+([A-Za-z]++)[\]*|>]*\s?[:>|][*\]]*\s*"
 FEATURES = ("marker", "size", "question")
 
 
@@ -48,6 +51,11 @@ class RoleModel:
     step: np.ndarray
     seen: dict[str, dict[str, np.ndarray]]
 
+    def own_markers(self) -> list[str]:
+        """``role:marker`` of each role's own markers."""
+        return [f"{role}:{marker}" for marker, by_state in self.seen["marker"].items() if marker not in ("", "?")
+                for r, role in enumerate(ROLES) if by_state[2 * r] >= np.log(OWN_MARKER_SHARE)]
+
     def scores(self, lines: pd.DataFrame) -> np.ndarray:
         return sum(np.stack([self.seen[f].get(v, self.seen[f]["?"]) for v in lines[f]]) for f in FEATURES)
 
@@ -102,8 +110,8 @@ def _forward(model: RoleModel, scores: np.ndarray, start: np.ndarray) -> tuple[n
 def recover_turns(lines: DataFrame, model: RoleModel, block_lines: int = BLOCK_LINES) -> DataFrame:
     """``conv_id, turn, role, first_line, text, rendered`` of each turn found in ``conv_id, line_no, line``.
 
-    Lines are read by number, then text; a null number counts as 0 and a null line as empty.  Markers are cut
-    off, and a turn is rendered as ``<|role|>``, its text and ``<|end|>``.  Lines that come before any beginning
+    Lines are read by number, then text; a null number counts as 0 and a null line as empty.  Repeated rows are
+    lines of their own, and other columns are not read.  The role's own markers are cut off, and a turn is rendered as ``<|role|>``, its text and ``<|end|>``.  Lines that come before any beginning
     cannot occur: the first line of a conversation always begins a turn.
     """
     checkpoint_root(lines.sparkSession)
@@ -155,7 +163,9 @@ def recover_turns(lines: DataFrame, model: RoleModel, block_lines: int = BLOCK_L
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begun = states.groupBy(*key).agg(F.max("nth").alias("n")).select(
         F.struct(*key).alias("id"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begun"))
-    said = F.when(F.col("state") % 2 == 0, F.regexp_replace("line", MARKER, "")).otherwise(F.col("line"))
+    role = F.get(F.array(*map(F.lit, ROLES)), F.floor(F.col("state") / 2).cast("int"))
+    marked = F.concat(role, F.lit(":"), F.lower(F.regexp_extract("line", MARKER, 1))).isin(model.own_markers())
+    said = F.when((F.col("state") % 2 == 0) & marked, F.regexp_replace("line", MARKER, "")).otherwise(F.col("line"))
     numbered = states.withColumn("id", F.struct(*key)).join(begun, "id").select(
         "conv_id", (F.col("begun") + F.col("nth") - 1).alias("turn"), F.floor(F.col("state") / 2).alias("r"),
         F.struct("block", "at", "line_no", said.alias("said")).alias("part"))

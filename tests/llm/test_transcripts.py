@@ -41,3 +41,13 @@ def test_odd_lines(spark):
     odd = spark.createDataFrame([(1, None, None), (1, 0, ""), (1, 0, ""), (None, 3, "Q: hi?"), (2, 1, "x" * 100_000)], "conv_id long, line_no long, line string")
     assert {r.conv_id for r in recover_turns(odd, model).collect()} == {1, 2, None}
     assert recover_turns(odd.limit(0), model).count() == 0
+
+
+def test_only_markers_of_the_role_are_cut(spark):
+    known = [(c, n, line.replace("A: ", "Representative: "), role, turn) for c, n, line, role, turn in conversations(40, 1)]
+    model = train_roles(spark.createDataFrame(known, SCHEMA))
+    # Made-up turns; the first words of some only look like a marker.
+    said = ["Q: https://example.org is down?", "Representative: Warning: disk full", "https://example.org is it?", "Representative: yes"]
+    lines = spark.createDataFrame([(1, i, line) for i, line in enumerate(said)], "conv_id long, line_no long, line string").selectExpr("*", "'x' role", "1 block", "2 turn")
+    assert "\n".join(r.text for r in recover_turns(lines, model).orderBy("turn").collect()) == \
+        "https://example.org is down?\nWarning: disk full\nhttps://example.org is it?\nyes"
