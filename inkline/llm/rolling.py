@@ -1,10 +1,11 @@
 """Words, lines and rolling hashes of many texts at once, in numpy.
 
 A chunk holds the UTF-8 bytes of several texts end to end.  Each byte is mapped
-to a random 64-bit value and weighted with a power of an odd base; differences of
-the running sums then give the hash of any byte range, and the same trick over
-word hashes gives the hash of any run of words.  Equal ranges always have equal
-hashes; different ones collide with a chance of about 2**-60 per pair.
+to a random value and weighted with a power of a base, modulo the prime 2**61 - 1;
+differences of the running sums then give the hash of any byte range, and the same
+trick over word hashes gives the hash of any run of words.  Equal ranges always have
+equal hashes.  Different ones of ``n`` elements collide with a chance of at most
+``n`` in 2**61 per pair.
 """
 
 from __future__ import annotations
@@ -19,17 +20,41 @@ CHUNK_BYTES = 1 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+PRIME = (1 << 61) - 1
+_BASE = 0x9E3779B97F4A7C15 % PRIME
+_BYTE_CODES = np.random.default_rng(20240229).integers(1, PRIME, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
+#: Products are worked out in blocks that stay in the processor's cache.
+_BLOCK = 1 << 12
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime, for any 64-bit values."""
+    x = (x & np.uint64(PRIME)) + (x >> np.uint64(61))
+    # A difference below zero wraps around to a larger value.
+    return np.minimum(x, x - np.uint64(PRIME))
+
+
+def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime of values below it."""
+    out = np.empty(len(a), np.uint64)
+    low31, low30 = np.uint64((1 << 31) - 1), np.uint64((1 << 30) - 1)
+    for i in range(0, len(a), _BLOCK):
+        x, y = a[i: i + _BLOCK], b[i: i + _BLOCK]
+        x1, x0, y1, y0 = x >> np.uint64(31), x & low31, y >> np.uint64(31), y & low31
+        middle = x1 * y0 + x0 * y1
+        # 2**62 counts as 2 and 2**61 as 1, so no part exceeds 64 bits.
+        out[i: i + _BLOCK] = _reduced(np.uint64(2) * x1 * y1 + (middle >> np.uint64(30)) + ((middle & low30) << np.uint64(31)) + x0 * y0)
+    return out
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     have = _powers.get(base)
     if have is None or len(have) < n:
-        out = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-        out[0] = 1
-        have = _powers[base] = np.multiply.accumulate(out)
+        have = np.ones(1, np.uint64)
+        while len(have) < max(n, CHUNK_BYTES + 1):
+            have = np.concatenate([have, times(have, np.full(len(have), pow(base, len(have), PRIME), np.uint64))])
+        _powers[base] = have
     return have[:n]
 
 
@@ -44,13 +69,16 @@ class RangeHash:
     """Hashes of ranges of a sequence of 64-bit codes."""
 
     def __init__(self, codes: np.ndarray):
+        weighted = times(_reduced(codes), _powers_of(_BASE, len(codes)))
+        # The halves are summed apart, which leaves room for a billion elements.
+        high, low = np.cumsum(weighted >> np.uint64(32)), np.cumsum(weighted & np.uint64(0xFFFFFFFF))
         self.sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * _powers_of(_BASE, len(codes)), out=self.sums[1:])
+        self.sums[1:] = _reduced((high >> np.uint64(29)) + ((high & np.uint64((1 << 29) - 1)) << np.uint64(32)) + low)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        back = _powers_of(pow(_BASE, -1, 1 << 64), len(self.sums))
+        back = _powers_of(pow(_BASE, -1, PRIME), len(self.sums))
         length = (end - start).astype(np.uint64)
-        return mix((self.sums[end] - self.sums[start]) * back[start] + length * np.uint64(0xD6E8FEB86659FD93))
+        return mix(times(_reduced(self.sums[end] + np.uint64(PRIME) - self.sums[start]), back[start]) + length * np.uint64(0xD6E8FEB86659FD93))
 
 
 def running(values: np.ndarray) -> np.ndarray:

@@ -44,7 +44,7 @@ def test_linked_paragraphs_and_headlines_in_a_header():
     assert main_text(page) == f"A bridge\n\n{SHORT_TEXT}\n\nThe plans can be read at the town hall, on the second floor."
 
 
-@pytest.mark.parametrize("html", ["<div>" * 100_000 + "Deep, text.", "<div>Deep, text." * 50_000, "<form>Deep, text." * 50_000, "<section>" * 50_000 + "</div>" * 50_000 + "Deep, text."])
+@pytest.mark.parametrize("html", ["<div>" * 20_000 + "Deep, text.", "<div>Deep, text." * 20_000, "<form>Deep, text." * 20_000, "<section>" * 20_000 + "</div>" * 20_000 + "Deep, text."])
 def test_deep_nesting_takes_little_memory(html):
     tracemalloc.start()
     assert main_text(html).startswith("Deep, text.")

@@ -3,10 +3,13 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import documents, in_order, pairs, stored
 
 from inkline.llm.repetition import keep_good, repetition_stats
+from inkline.llm.rolling import PRIME, chunks, times
 
 
 def plain(doc_id, text):
@@ -46,3 +49,15 @@ def test_repeated_sentences_fail_and_one_repeat_passes(spark):
 def test_no_rows(spark):
     docs = documents(spark).limit(0)
     assert repetition_stats(docs).count() == keep_good(docs).count() == 0
+
+
+def test_long_lines_without_repeats_differ():
+    """Thue-Morse words, which sums modulo a power of two cannot tell apart, and products against Python's."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    chunk, = chunks(pa.array([word + " " + other]))
+    assert len(set(chunk.words_hash.of(np.arange(2), np.arange(2) + 1).tolist())) == 2
+    a, b = (np.array([0, 1, PRIME - 1, PRIME - 2, 3 ** 38], np.uint64)[i] for i in np.indices((5, 5)).reshape(2, -1))
+    assert times(a, b).tolist() == [x * y % PRIME for x, y in zip(a.tolist(), b.tolist())]
