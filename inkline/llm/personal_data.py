@@ -3,8 +3,8 @@
 E-mail and IP addresses, card and phone numbers and long hexadecimal keys have fixed formats.  They are
 the seeds of a bootstrap: a label such as ``token = "`` or ``"token": "``, or two words such as ``password is``,
 in front of many seeds become a pattern, and what stands behind a trusted pattern is an identifier even if its
-format is new.  Labels are read everywhere; pairs of words are taken from before the seeds, then looked up in all texts.  Patterns and values form a
-graph over the whole corpus.  A pattern is trusted by the share of its distinct values that are trusted,
+format is new.  Labels are read everywhere.  Pairs of words are taken from before the seeds and counted in all texts, and
+those that mostly stand before something else are left out.  Patterns and values form a graph over the whole corpus.  A pattern is trusted by the share of its distinct values that are trusted,
 a value by its best pattern, and Spark repeats this a few rounds.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkline.llm.rolling import RangeHash, chunks, mix
+from inkline.llm.rolling import Chunk, RangeHash, chunks, mix
 from inkline.session import checkpoint_root
 from inkline.sources.tables import read_table
 
@@ -39,13 +39,19 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KEY = re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])")
 DIGIT = re.compile("[0-9]")
 
-#: A label of up to 40 characters, perhaps in quotes, a colon or equals sign, perhaps a quote, and a value to its real end.
-LABEL = re.compile(r"(\w{1,40})[\"']?[ \t]{0,3}\Z")
+#: Two words are a context only if seeds stand behind them in this share of their places.  With fewer seeds among its
+#: values, no pattern reaches the trust it needs within the rounds.
+MIN_SEED_SHARE = 0.25
+#: Contexts to look for are marked in a table of this many bits, whatever their number.
+CONTEXT_BITS = 1 << 26
+
+#: Behind a label, perhaps in quotes, come a colon or equals sign, perhaps a quote, and a value, read to its real end.
 QUOTE = re.compile(r"[ \t]{0,3}([\"']?)")
 VALUE = re.compile(r"[^\s\"'<>,;]*+")
 AFTER_VALUE = ".:!?)]}"
 #: What may stand between the words of a context and its value.
 OPENING = "\"'([{<#"
+WHITE = " \t\n\v\f\r"
 WORD = re.compile(r"[^ \t-\r]+")
 #: Contexts are compared in lower case, with all digits alike.
 FOLD = np.arange(256, dtype=np.uint8)
@@ -85,11 +91,24 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def label_before(text: str, end: int) -> str:
+    """The whole word, perhaps in quotes, in front of a separator; empty if there is none."""
+    blanks = end
+    while end and blanks - end < 3 and text[end - 1] in " \t":
+        end -= 1
+    if end and text[end - 1] in "\"'":
+        end -= 1
+    start = end
+    while start and (text[start - 1].isalnum() or text[start - 1] == "_"):
+        start -= 1
+    return text[start: end]
+
+
 def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
     """``(start, end, pattern)`` of each value behind a label."""
     stop = end = 0
     for m in re.finditer("[:=]", text):
-        label = LABEL.search(text[max(0, m.start() - 44): m.start()])
+        label = label_before(text, m.start())
         if not label:
             continue
         quote = QUOTE.match(text, m.end())
@@ -100,14 +119,22 @@ def labelled_values(text: str) -> Iterator[tuple[int, int, str]]:
             while end > start and text[end - 1] in AFTER_VALUE:
                 end -= 1
         if stop - start >= 4 and end > start and not text.startswith("//", start):
-            yield start, end, f"{label[1].lower()}{m[0]}{quote[1]}"
+            yield start, end, f"{label.lower()}{m[0]}{quote[1]}"
 
 
 def words_before(text: str, start: int) -> str | None:
     """The two words before a value that begins a word of its own."""
-    before = text[max(0, start - 400): start].rstrip(OPENING)
-    words = WORD.findall(before)[-2:]
-    return " ".join(words) if len(words) == 2 and before[-1] in " \t\n\v\f\r" else None
+    end = start
+    while end and text[end - 1] in OPENING:
+        end -= 1
+    if not end or text[end - 1] not in WHITE:
+        return None
+    size = 100
+    while True:  # The first word found may be cut, so a third one is needed or the text's beginning.
+        words = WORD.findall(text, max(0, end - size), end)
+        if len(words) > 2 or size >= end:
+            return " ".join(words[-2:]) if len(words) > 1 else None
+        size *= 4
 
 
 def context_hashes(contexts: list[str]) -> list[int]:
@@ -116,6 +143,7 @@ def context_hashes(contexts: list[str]) -> list[int]:
             for h in c.words_hash.of(c.first[:-1], c.first[1:]).view(np.int64).tolist()]
 
 
+PLACE_COLUMNS = ("start", "end", "pattern", "value", "seed")
 PLACES = "array<struct<start:int,end:int,pattern:string,value:long,seed:boolean>>"
 PLACES_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("value", pa.int64()), ("seed", pa.bool_())]))
 FOUND = f"row_key long, spans array<struct<kind:int,start:int,end:int>>, labelled {PLACES}, contexts array<struct<context:long,value:long>>"
@@ -149,19 +177,51 @@ def _places(text: str, places: list[tuple[int, int, str]], seeds: set[int]) -> l
     return [{"start": a, "end": b, "pattern": p, "value": v, "seed": a in seeds} for (a, b, p), v in zip(places, values)]
 
 
-def _behind_contexts(texts: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """``row_key, labelled`` with all values behind the given contexts, sorted hashes of two words each."""
+def context_table(contexts: DataFrame) -> np.ndarray:
+    """A table of bits in which the lowest bits of each ``context`` mark one; at most a row for 64 bits reaches the driver."""
+    marks = contexts.groupBy(F.expr(f"shiftright(context, 6) & {CONTEXT_BITS // 64 - 1}").alias("at")) \
+        .agg(F.expr("bit_or(shiftleft(1L, cast(context & 63 as int)))").alias("bits")).toArrow()
+    table = np.zeros(CONTEXT_BITS // 64, np.int64)
+    table[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _marked(chunk: Chunk, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words behind two others whose context is marked in ``table``, and these contexts."""
+    first = chunk.windows(3)
+    hashes = chunk.words_hash.of(first, first + 2)
+    hit = (table[(hashes >> np.uint64(6)) & np.uint64(len(table) - 1)] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+    return first[hit] + 2, hashes[hit].view(np.int64)
+
+
+def seed_contexts(texts: DataFrame, before_seeds: DataFrame) -> DataFrame:
+    """``context`` of all pairs of words behind which seeds are common, from ``context, value`` of each seed."""
+    seeded = before_seeds.groupBy("context").agg(F.countDistinct("value").alias("n_values"), F.count(F.lit(1)).alias("n_seeds")) \
+        .where(F.col("n_values") >= MIN_SEEDS).checkpoint()
+    table = context_table(seeded)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for c in chunks(batch.column(0), fold=FOLD):
+                context, n = np.unique(_marked(c, table)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(n.astype(np.int64))], ["context", "n"])
+
+    places = texts.select("text").mapInArrow(count, "context long, n long").groupBy("context").agg(F.sum("n").alias("n_places"))
+    return seeded.join(places, "context").where(F.col("n_seeds") >= MIN_SEED_SHARE * F.col("n_places")).select("context").checkpoint()
+
+
+def _behind_contexts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``row_key`` and place of all values behind the given contexts, hashes of two words each."""
+    table = context_table(contexts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column, found = batch.column("text"), {}
             for c in chunks(column, fold=FOLD):
-                first = c.windows(3)
-                hashes = c.words_hash.of(first, first + 2).view(np.int64)
-                hit = contexts[np.minimum(np.searchsorted(contexts, hashes), len(contexts) - 1)] == hashes
-                word = first[hit] + 2
+                word, hashes = _marked(c, table)
                 row = c.text_of_word[word]
                 at = c.chars[c.starts[word]] - c.chars[c.bounds[row]]
-                for r, a, h in zip((row + c.first_row).tolist(), at.tolist(), hashes[hit].tolist()):
+                for r, a, h in zip((row + c.first_row).tolist(), at.tolist(), hashes.tolist()):
                     found.setdefault(r, []).append((a, str(h)))
             rows, values = [], []
             for r, places in found.items():
@@ -177,7 +237,9 @@ def _behind_contexts(texts: DataFrame, contexts: np.ndarray) -> DataFrame:
                 values.append(_places(text, whole, seeds))
             yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(rows, pa.int64())), pa.array(values, PLACES_ARROW)], ["row_key", "labelled"])
 
-    return texts.select("row_key", "text").mapInArrow(run, f"row_key long, labelled {PLACES}")
+    places = texts.select("row_key", "text").mapInArrow(run, f"row_key long, labelled {PLACES}").select("row_key", F.inline("labelled"))
+    # The table may mark other contexts too.
+    return places.join(contexts.select(F.col("context").cast("string").alias("pattern")), "pattern", "left_semi").select("row_key", *PLACE_COLUMNS)
 
 
 def trusted_patterns(labelled: DataFrame) -> DataFrame:
@@ -205,10 +267,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row_key"))
     found = texts.mapInArrow(_scan, f"doc_id {kind}, {FOUND}").checkpoint()
     labelled = found.select("row_key", F.inline("labelled"))
-    contexts = found.select(F.inline("contexts")).groupBy("context").agg(F.countDistinct("value").alias("n")).where(F.col("n") >= MIN_SEEDS)
-    contexts = np.sort(np.array([r[0] for r in contexts.select("context").collect()], np.int64))
-    if len(contexts):
-        labelled = labelled.unionByName(_behind_contexts(texts, contexts).checkpoint().select("row_key", F.inline("labelled")))
+    contexts = seed_contexts(texts, found.select(F.inline("contexts")))
+    labelled = labelled.unionByName(_behind_contexts(texts, contexts).checkpoint())
     new = labelled.where("not seed").join(trusted_patterns(labelled), "pattern") \
         .groupBy("row_key").agg(F.collect_set(F.struct(F.lit(KINDS.index("identifier")).alias("kind"), "start", "end")).alias("new"))
     joined = found.join(new, "row_key", "left")

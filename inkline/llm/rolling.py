@@ -25,7 +25,7 @@ _BASE = 0x9E3779B97F4A7C15 % PRIME
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, PRIME, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 #: Products are worked out in blocks that stay in the processor's cache.
-_BLOCK = 1 << 12
+_BLOCK = 1 << 14
 
 
 def _reduced(x: np.ndarray) -> np.ndarray:

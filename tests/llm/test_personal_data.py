@@ -8,7 +8,8 @@ import re
 import pytest
 from corpus_rows import documents, stored
 
-from inkline.llm.personal_data import KINDS, _places, fixed_formats, labelled_values, luhn, mask_personal_data, personal_data
+from inkline.llm.personal_data import (KINDS, _places, context_hashes, fixed_formats, labelled_values, luhn, mask_personal_data,
+                                         personal_data, seed_contexts, words_before)
 
 TEXTS = ["mail a.b+c@x-y.example.org, or @x.y and q@z", "ip 10.0.0.255 and 10.0.0.256 then 1.2.3.4.5.6", "card 4111 1111 1111 1111 or 4111-1111-1111-1112",
          "call +49 (30) 1234-5678 or +1 2", "é😀 me@é.de x@ab.de", "9" * 3000, "a@b.c@d.e", None, "", "no data"]
@@ -78,3 +79,20 @@ def test_address_with_thousands_of_zeros():
     text = "1.2.3." + "0" * 5000
     assert (1, 0, len(text)) in fixed_formats(text)
     assert not [s for s in fixed_formats(text + "256") if s[0] == 1]
+
+
+def test_long_labels_and_contexts_are_read_whole():
+    long = "k" * 5000
+    assert [p for _, _, p in labelled_values(f'"{long}a": "first1" {long}b = second')] == [f'{long}a:"', f"{long}b="]
+    assert words_before(f"x {long} is (value", len(long) + 6) == f"{long} is"
+    assert words_before(f"{long} is value", len(long) + 4) == f"{long} is"
+    assert [words_before(t, len(t)) for t in ("", "is ", "a is", "a is(", "is ((")] == [None] * 5
+
+
+def test_words_that_mostly_precede_other_things_are_no_context(spark):
+    keys = [f"the key is {i:032x} ok" for i in range(5)]
+    other = [f"the key is {word} ok" for word in "good lost here there yours mine old new worn bent short long gone back cold wet".split()]
+    context, = context_hashes(["key is"])
+    seeds = spark.createDataFrame([(context, i) for i in range(5)], "context long, value long")
+    assert seed_contexts(documents(spark, keys + other), seeds).count() == 0
+    assert [r.context for r in seed_contexts(documents(spark, keys + other[1:]), seeds).collect()] == [context]
