@@ -94,5 +94,6 @@ def test_words_that_mostly_precede_other_things_are_no_context(spark):
     other = [f"the key is {word} ok" for word in "good lost here there yours mine old new worn bent short long gone back cold wet".split()]
     context, = context_hashes(["key is"])
     seeds = spark.createDataFrame([(context, i) for i in range(5)], "context long, value long")
-    assert seed_contexts(documents(spark, keys + other), seeds).count() == 0
-    assert [r.context for r in seed_contexts(documents(spark, keys + other[1:]), seeds).collect()] == [context]
+    texts = lambda rows: spark.createDataFrame([(t,) for t in rows], "text string")
+    assert seed_contexts(texts(keys + other), seeds).count() == 0
+    assert [r.context for r in seed_contexts(texts(keys + other[1:]), seeds).collect()] == [context]
