@@ -6,6 +6,10 @@ always have a hashed run at the same place inside both, wherever they start.  A
 occurs once in the corpus drops out; around the others the match is extended to whole
 windows of 20 words, and a window survives only where it occurs first.
 
+Neighbouring windows mostly repeat together.  Those with the same smallest run of 8 words form a
+stretch, and equal windows always lie in stretches of the same run.  Equal stretches are settled as
+they are; only where different ones hold the same run are their windows compared one by one.
+
 What repeats within one batch of a task is settled there, so a passage shared by a third
 of all documents costs one row per batch in the shuffle, not one per document.
 """
@@ -52,10 +56,40 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "key", "pos"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, row_key, known, n, start, key, key2``: windows around shared anchors.
+def _settled(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places that come first in the batch with their keys, and those that repeat one of them; both in document order."""
+    rank = batch.column("doc_id").to_pandas().rank(method="dense", na_option="top").to_numpy()[rows]
+    row_keys = batch.column("row_key").to_numpy()[rows]
+    order = np.lexsort((starts, row_keys, rank, *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    # A row that repeats both id and text is the same document.
+    again = order[(row_keys[order] != row_keys[first]) | (starts[order] != starts[first])]
+    # In document order, neighbouring rows differ little and are compressed well.
+    return tuple(x[np.lexsort((starts[x], rows[x]))] for x in (order[new], again))
 
-    Of equal windows in one batch the first asks for earlier ones elsewhere; the others are known to be repeats.
+
+def _joined(rows: np.ndarray, starts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches in document order, of which those that touch or overlap become one: which are first, and the new lengths."""
+    row = rows * (1 << 32)
+    end = np.maximum.accumulate(row + starts + n)
+    cut = np.ones(len(rows), bool)
+    cut[1:] = row[1:] + starts[1:] > end[:-1]
+    heads = np.flatnonzero(cut)
+    return heads, end[np.append(heads, len(rows))[1:] - 1] - (row + starts)[heads]
+
+
+def _own_keys(row_keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys that deal out places which need no partner."""
+    return mix(row_keys.view(np.uint64) + starts.astype(np.uint64))
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, row_key, gone, n, start, run, content``: neighbouring windows around shared anchors with the same smallest run.
+
+    ``gone`` is true for those that repeat an earlier one of the batch, and false if their windows must be compared one by one,
+    as other words stand around the same run.  In place of the latter, a row of no windows tells other batches of the run.
     """
     for batch in batches:
         texts = pa.table(batch.select(["text"])).column(0)
@@ -69,39 +103,84 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = np.concatenate([[0], np.cumsum(shared)])
             at = chunk.windows(WINDOW)
             at = at[before[at + PERIOD] > before[at]]
-            second = RangeHash(mix(chunk.words_hash.of(np.arange(len(chunk.starts)), np.arange(len(chunk.starts)) + 1)))
-            found.append((chunk.words_hash.of(at, at + WINDOW), second.of(at, at + WINDOW),
-                          chunk.text_of_word[at] + chunk.first_row, at - chunk.first[chunk.text_of_word[at]]))
+            if not len(at):
+                continue
+            places = np.arange(len(chunk.starts) - ANCHOR + 1)
+            runs = chunk.words_hash.of(places, places + ANCHOR)
+            least, width = runs, 1
+            while width < PERIOD:
+                step = min(width, PERIOD - width)
+                least, width = np.minimum(least[:-step], least[step:]), width + step
+            least = least[at]
+            new = np.ones(len(at), bool)
+            new[1:] = (at[1:] != at[:-1] + 1) | (least[1:] != least[:-1])
+            heads = np.flatnonzero(new)
+            n, start, run = np.diff(np.append(heads, len(at))), at[heads], least[heads]
+            # A window can come twice in a stretch only if the run does.
+            size = n + PERIOD - 1
+            first = np.cumsum(size) - size
+            inside = np.repeat(start - first, size) + np.arange(size.sum())
+            twice = np.add.reduceat((runs[inside] == np.repeat(run, size)).astype(np.int64), first) > 1
+            text = chunk.text_of_word[start]
+            found.append((run, chunk.words_hash.of(start, start + n + WINDOW - 1), text + chunk.first_row, start - chunk.first[text], n, twice))
         if not found:
             continue
-        keys, keys2, rows, starts = map(np.concatenate, zip(*found))
-        ids = batch.column("doc_id").to_pandas()
-        rank = ids.rank(method="dense", na_option="top").to_numpy()[rows]
+        run, content, rows, starts, n, twice = map(np.concatenate, zip(*found))
+        asks, again = _settled(batch, rows, starts, run, content)
+        _, which = np.unique(run[asks], return_inverse=True)
+        unlike = ((np.bincount(which) > 1) | (np.bincount(which, weights=twice[asks]) > 0))[which]
+        asks, compared = asks[~unlike], asks[unlike]
+        told = compared[np.unique(run[compared], return_index=True)[1]]
         row_keys = batch.column("row_key").to_numpy()[rows]
-        order = np.lexsort((starts, row_keys, rank, keys))
-        keys, keys2, rows, starts, row_keys = (x[order] for x in (keys, keys2, rows, starts, row_keys))
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (keys2[1:] != keys2[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
-        same = (row_keys == row_keys[first]) & (starts == starts[first])
-        known = ~same
-        # Known repeats need no partner: neighbours become one row, dealt out by a key of its own.
-        asks, repeats = np.flatnonzero(new), np.flatnonzero(known)
-        # In document order, neighbouring rows differ little and are compressed well.
-        asks = asks[np.lexsort((starts[asks], rows[asks]))]
-        repeats = repeats[np.lexsort((starts[repeats], rows[repeats]))]
-        cut = np.ones(len(repeats), bool)
-        cut[1:] = (rows[repeats][1:] != rows[repeats][:-1]) | (starts[repeats][1:] > starts[repeats][:-1] + 1)
-        heads = np.flatnonzero(cut)
-        lengths = np.diff(np.append(heads, len(repeats)))
-        heads = repeats[heads]
-        own = mix(row_keys[heads].view(np.uint64) + starts[heads].astype(np.uint64))
-        pick = np.concatenate([asks, heads])
+        out = [(asks, n[asks], np.full(len(asks), -1), run[asks], content[asks]),
+               (told, np.zeros(len(told), np.int64), np.full(len(told), -1), run[told], np.zeros(len(told), np.uint64))]
+        for gone, which in enumerate((compared, again)):
+            heads, length = _joined(rows[which], starts[which], n[which])
+            own = _own_keys(row_keys[which[heads]], starts[which[heads]])
+            out.append((which[heads], length, np.full(len(heads), gone), own, own))
+        pick, n, gone, run, content = map(np.concatenate, zip(*out))
+        yield pa.RecordBatch.from_arrays([
+            batch.column("doc_id").take(pa.array(rows[pick])), pa.array(row_keys[pick]), pa.array(gone == 1, mask=gone < 0),
+            pa.array(n.astype(np.int32)), pa.array(starts[pick].astype(np.int32)), pa.array(run.view(np.int64)), pa.array(content.view(np.int64))],
+            ["doc_id", "row_key", "gone", "n", "start", "run", "content"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, row_key, gone, n, start, key, key2``: single windows of the listed stretches, and those known to be gone.
+
+    Of equal windows in one batch the first asks for earlier ones elsewhere; the others are known to be repeats.
+    """
+    for batch in batches:
+        texts = pa.table(batch.select(["text"])).column(0)
+        all_keys = batch.column("row_key").to_numpy()
+        named, place_rows = list_column(batch.column("places"), 0)
+        mine = named == all_keys[place_rows]
+        place_rows, place, size, gone = place_rows[mine], *(list_column(batch.column("places"), i)[0][mine] for i in (1, 2, 3))
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for chunk in chunks(texts):
+            mine = (place_rows >= chunk.first_row) & (place_rows < chunk.first_row + len(chunk)) & ~gone
+            if not mine.any():
+                continue
+            n = size[mine].astype(np.int64)
+            at = np.unique(np.repeat(chunk.first[place_rows[mine] - chunk.first_row] + place[mine] - (np.cumsum(n) - n), n) + np.arange(n.sum()))
+            second = RangeHash(mix(chunk.words_hash.of(np.arange(len(chunk.starts)), np.arange(len(chunk.starts)) + 1)))
+            text = chunk.text_of_word[at]
+            found.append((chunk.words_hash.of(at, at + WINDOW), second.of(at, at + WINDOW), text + chunk.first_row, at - chunk.first[text]))
+        keys, keys2, rows, starts = map(np.concatenate, zip(*found))
+        asks, again = _settled(batch, rows, starts, keys, keys2)
+        # Places known to be gone need no partner: neighbours become one row.
+        gone_rows, gone_starts = np.concatenate([rows[again], place_rows[gone]]), np.concatenate([starts[again], place[gone]])
+        n = np.concatenate([np.ones(len(again), np.int64), size[gone]])
+        order = np.lexsort((gone_starts, gone_rows))
+        heads, length = _joined(gone_rows[order], gone_starts[order], n[order])
+        gone_rows, gone_starts = gone_rows[order[heads]], gone_starts[order[heads]]
+        rows, starts = np.concatenate([rows[asks], gone_rows]), np.concatenate([starts[asks], gone_starts])
+        own = _own_keys(all_keys[gone_rows], gone_starts)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id").take(pa.array(rows[pick])), pa.array(row_keys[pick]), pa.array(known[pick]),
-            pa.array(np.concatenate([np.ones(len(asks)), lengths]).astype(np.int32)), pa.array(starts[pick].astype(np.int32)),
-            pa.array(np.concatenate([keys[asks], own]).view(np.int64)), pa.array(keys2[pick].view(np.int64).astype(np.int32))],
-            ["doc_id", "row_key", "known", "n", "start", "key", "key2"])
+            batch.column("doc_id").take(pa.array(rows)), pa.array(all_keys[rows]), pa.array(np.arange(len(rows)) >= len(asks)),
+            pa.array(np.concatenate([np.ones(len(asks)), length]).astype(np.int32)), pa.array(starts.astype(np.int32)),
+            pa.array(np.concatenate([keys[asks], own]).view(np.int64)), pa.array(np.concatenate([keys2[asks], own]).view(np.int64).astype(np.int32))],
+            ["doc_id", "row_key", "gone", "n", "start", "key", "key2"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,17 +209,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     the same document.  Rows with equal id and text count as one document and get equal results; a null
     id comes first; null or empty texts have no words.  Other columns are not read.
     """
-    # Both joins below deal the texts out by this id, so one shuffle of them serves both.
+    # The joins below deal the texts out by this id, so one shuffle of them serves all.
     docs = keyed(docs, id_col, text_col).withColumn("id", F.struct("doc_id"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     same = Window.partitionBy("key")
     anchors = docs.select("doc_id", "text").mapInArrow(_anchors, f"doc_id {kind}, key long, pos int")
     shared = anchors.select("doc_id", "pos", F.count(F.lit(1)).over(same).alias("n"), F.min("pos").over(same).alias("least")).where("n > 1 or least < 0")
     places = shared.groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list(F.greatest("pos", -1 - F.col("pos"))).alias("places"))
-    windows = docs.join(places, "id").mapInArrow(_windows, f"doc_id {kind}, row_key long, known boolean, n int, start int, key long, key2 int")
     occurrence = F.struct("doc_id", "row_key", "start")
-    judged = windows.withColumn("first", F.min(occurrence).over(Window.partitionBy("key", "key2")))
-    repeated = judged.where(F.col("known") | (F.col("first") != occurrence)) \
+    place = f"doc_id {kind}, row_key long, gone boolean, n int, start int"
+
+    # Equal stretches are settled whole.  Where different ones hold the same run, the first of each kind is left to compare.
+    by_run = Window.partitionBy("run")
+    stretches = docs.join(places, "id").mapInArrow(_stretches, f"{place}, run long, content long") \
+        .withColumn("first", F.min(occurrence).over(Window.partitionBy("run", "content"))) \
+        .withColumn("several", F.min("content").over(by_run) != F.max("content").over(by_run)) \
+        .withColumn("gone", F.coalesce("gone", F.when(F.col("first") != occurrence, True).when(F.col("several"), False))) \
+        .where("n > 0 and gone is not null")
+    places = stretches.groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list(F.struct("row_key", "start", "n", "gone")).alias("places"))
+    windows = docs.join(places, "id").mapInArrow(_windows, f"{place}, key long, key2 int") \
+        .withColumn("first", F.min(occurrence).over(Window.partitionBy("key", "key2")))
+    repeated = windows.where(F.col("gone") | (F.col("first") != occurrence)) \
         .groupBy(F.struct("doc_id").alias("id")).agg(F.collect_list(F.struct("row_key", "start", "n")).alias("places"))
     return docs.join(repeated, "id", "left").mapInArrow(_without, f"doc_id {kind}, n_words long, n_removed long, text string")
 
