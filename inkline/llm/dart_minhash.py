@@ -9,7 +9,7 @@ probability equal to their weighted Jaccard similarity.
 
 Documents that agree in a band of coordinates are first held against one of them, so a group of copies
 costs one comparison for each member instead of one for each pair.  Only bands that still hold several
-classes are compared in full, by small sketches within tasks, and every link is checked on the whole texts.
+classes are compared in full, within tasks, which return no more links than are needed to join the classes.
 """
 
 from __future__ import annotations
@@ -31,12 +31,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 COORDINATES = BANDS * BAND_ROWS
-#: A sketch holds the least elements of a text.  Shorter texts are held whole; for others the estimated
-#: similarity has a standard error below 0.018, so a link of 0.8 falls below the bound once in 100,000 pairs.
-SKETCH_SIZE = 512
-MIN_ESTIMATE = 0.72
-#: Members of one part of a band; two parts at a time are compared within a task.
+#: Most members of one part of a band, and about the most elements; two parts at a time are compared within a task.
 PART_ROWS = 1000
+PART_ELEMENTS = 500_000
 
 #: Words are runs of letters and digits, in lower case.
 BREAKS = np.ones(256, bool)
@@ -98,7 +95,7 @@ def signatures(keys: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``row_key, bands``: one key for each band."""
+    """``row_key, size, bands``: the number of elements, and one key for each band."""
     for batch in batches:
         for keys, rows in shingles(batch.column("text")):
             if not len(keys):
@@ -110,8 +107,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = mix(values + signature[:, i::BAND_ROWS])
             values = values.view(np.int64)
             offsets = np.arange(len(there) + 1, dtype=np.int32) * BANDS
-            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(there)), pa.ListArray.from_arrays(offsets, values.ravel())],
-                                             ["row_key", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(there)), pa.array(np.bincount(rows).astype(np.int32)),
+                                              pa.ListArray.from_arrays(offsets, values.ravel())], ["row_key", "size", "bands"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -138,84 +135,73 @@ def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .mapInArrow(_check, "a long, b long").checkpoint()
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``row_key, sketch``: the least elements of each text in order, as unsigned 32-bit values."""
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``row_key, elements``: all elements of each text, as unsigned 64-bit values."""
     for batch in batches:
         for keys, rows in shingles(batch.column("text")):
-            short = mix(keys) >> np.uint64(32)
-            order = np.argsort((rows.astype(np.uint64) << np.uint64(32)) | short)
+            order = np.argsort(rows, kind="stable")
             there, first = np.unique(rows[order], return_index=True)
-            sketch = [x[:SKETCH_SIZE].astype(np.uint32).tobytes() for x in np.split(short[order], first[1:])] if len(there) else []
-            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(there)), pa.array(sketch, pa.binary())], ["row_key", "sketch"])
-
-
-def _alike(part: pa.Table) -> pa.Table:
-    """``a, b, estimate``: members of different classes with similar sketches."""
-    row_key, class_key = (part.column(c).to_numpy() for c in ("row_key", "class_key"))
-    sketches = [np.frombuffer(x, np.uint32) for x in part.column("sketch").to_pylist()]
-    size = np.array([len(x) for x in sketches])
+            elements = [x.tobytes() for x in np.split(keys[order], first[1:])] if len(there) else []
+            yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(there)), pa.array(elements, pa.binary())], ["row_key", "elements"])
+
+
+def _joining(part: pa.Table) -> pa.Table:
+    """``a, b``: similar members of different classes, one link between every two groups that are not joined yet."""
+    row_key, group = part.column("row_key").to_numpy(), np.unique(part.column("class_key").to_numpy(), return_inverse=True)[1]
+    # The largest class comes last, as its members need no comparison with each other.
+    largest = group == np.bincount(group).argmax()
+    order = np.argsort(largest, kind="stable")
+    row_key, group = row_key[order], group[order]
+    elements = [np.frombuffer(x, np.uint64) for x in part.column("elements").take(pa.array(order)).to_pylist()]
+    size = np.array([len(x) for x in elements])
     first = np.cumsum(size) - size
-    elements = np.concatenate(sketches)
-    # A full sketch knows the elements up to its last; the others know all.
-    last = np.where(size < SKETCH_SIZE, np.uint64(0xFFFFFFFF), elements[first + size - 1].astype(np.uint64))
-    member = np.arange(len(size), dtype=np.uint64) << np.uint64(32)
-    placed = np.repeat(member, size) | elements
-    names, element = np.unique(elements, return_inverse=True)
+    names, element = np.unique(np.concatenate(elements), return_inverse=True)
     mine = np.zeros(len(names), np.int16)
-    found = []
-    for i in range(len(size) - 1):
+    a, b = [row_key[:0]], [row_key[:0]]
+    for i in range(len(order) - largest.sum()):
+        if (group == group[i]).all():
+            break
         at = first[i + 1]
         mine[element[first[i]: at]] = 1
         shared = np.add.reduceat(mine[element[at:]], first[i + 1:] - at, dtype=np.int64)
         mine[element[first[i]: at]] = 0
-        others = np.flatnonzero((class_key[i + 1:] != class_key[i]) & (2 * shared >= MIN_ESTIMATE * size[i]))
-        shared, others = shared[others], others + i + 1
-        known = np.minimum(last[others], last[i])
-        union = np.searchsorted(placed, member[others] | known, "right") - first[others] + np.searchsorted(sketches[i], known, "right") - shared
-        estimate = shared / union
-        whole = (size[others] < SKETCH_SIZE) & (size[i] < SKETCH_SIZE)
-        near = estimate >= np.where(whole, MIN_SIMILARITY, MIN_ESTIMATE)
-        found.append((np.full(near.sum(), i), others[near], estimate[near]))
-    one, other, estimate = map(np.concatenate, zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-    one, other = row_key[one], row_key[other]
-    return pa.table({"a": np.maximum(one, other), "b": np.minimum(one, other), "estimate": estimate})
-
-
-def _with_classes(rows: DataFrame, links: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` with the class of each key, ``class_<key>``; a text without links is its own."""
-    classes = components(links).checkpoint()
-    for key in keys:
-        rows = rows.join(classes.select(F.col("id").alias(key), F.col("class_id").alias("class_id")), key, "left") \
-            .withColumn(f"class_{key}", F.coalesce("class_id", key)).drop("class_id")
-    return rows
+        near = shared / (size[i] + size[i + 1:] - shared) >= MIN_SIMILARITY
+        near = np.flatnonzero(near & (group[i + 1:] != group[i])) + i + 1
+        joined, one = np.unique(group[near], return_index=True)
+        a.append(np.full(len(one), row_key[i]))
+        b.append(row_key[near[one]])
+        group[np.isin(group, joined)] = group[i]
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def _links(bands: DataFrame, docs: DataFrame) -> DataFrame:
-    """Checked links ``(a, b)`` that join all similar texts that share a band."""
-    by_band = bands.select("row_key", F.explode("bands").alias("band"))
+    """Links ``(a, b)`` that join all similar texts that share a band."""
+    by_band = bands.select("row_key", "size", F.explode("bands").alias("band"))
     heads = by_band.groupBy("band").agg(F.min("row_key").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    held = by_band.join(heads, "band").select("band", "row_key", "head").checkpoint()
+    held = by_band.join(heads, "band").select("band", "row_key", "size", "head").checkpoint()
     shared = held.select("row_key").distinct()
     texts = docs.join(shared, "row_key", "left_semi").groupBy("row_key").agg(F.first("text").alias("text")).checkpoint()
     # Copies mostly share their smallest head.
     found = _near(held.where("row_key != head").groupBy("row_key").agg(F.min("head").alias("b")).withColumnRenamed("row_key", "a"), texts)
 
-    # Bands of one class are done.  The others are cut into parts, and every two parts meet in a task.
-    members = _with_classes(held.select("band", "row_key"), found, "row_key").withColumnRenamed("class_row_key", "class_key").checkpoint()
-    mixed = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("class_key").alias("low"), F.max("class_key").alias("high")) \
-        .where("low != high").select("band", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.hash("row_key"), "parts")
-    sketches = texts.join(members.join(mixed, "band").select("row_key").distinct(), "row_key", "left_semi") \
-        .select("row_key", "text").mapInArrow(_sketches, "row_key long, sketch binary")
-    met = members.join(mixed, "band").join(sketches, "row_key") \
-        .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-        .groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    alike = met.applyInArrow(_alike, "a long, b long, estimate double").distinct().checkpoint()
-    # One link of each text, then one between every two classes, join most of them; the others are checked if still apart.
-    for one_of in (["a"], ["class_a", "class_b"], ["a", "b"]):
-        apart = _with_classes(alike, found, "a", "b").where("class_a != class_b")
-        best = apart.groupBy(*one_of).agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair")).select("pair.*")
-        found = found.unionByName(_near(best, texts))
+    # Bands of one class are done.  Each text is compared in its largest other band first, which settles most of the rest.
+    for largest_only in (True, False):
+        classes = components(found).select(F.col("id").alias("row_key"), F.col("class_id").alias("class_key"))
+        members = held.join(classes, "row_key", "left").select("band", "row_key", "size", F.coalesce("class_key", "row_key").alias("class_key")).checkpoint()
+        parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_ROWS, F.sum("size") / PART_ELEMENTS)).cast("int")
+        mixed = members.groupBy("band").agg(parts.alias("parts"), F.count(F.lit(1)).alias("n"), F.min("class_key").alias("low"), F.max("class_key").alias("high")) \
+            .where("low != high").select("band", "parts", "n")
+        apart = members.join(mixed, "band").select("row_key", "class_key", "n", "band", "parts")
+        if largest_only:
+            apart = apart.groupBy("row_key", "class_key").agg(F.max(F.struct("n", "band", "parts")).alias("most")).select("row_key", "class_key", "most.*")
+        apart = apart.checkpoint()
+        elements = texts.join(apart.select("row_key").distinct(), "row_key", "left_semi") \
+            .select("row_key", "text").mapInArrow(_elements, "row_key long, elements binary")
+        # Every two parts of a band meet in a task.
+        met = apart.join(elements, "row_key").withColumn("part", F.pmod(F.hash("row_key"), "parts")) \
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+            .groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        found = found.unionByName(met.applyInArrow(_joining, "a long, b long").checkpoint())
     return found
 
 
@@ -228,8 +214,8 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("row_key", F.xxhash64("text"))
     # One row stands for all equal texts.
-    bands = docs.select("row_key", "text").mapInArrow(_bands, "row_key long, bands array<long>")
-    bands = bands.groupBy("row_key").agg(F.first("bands").alias("bands")).checkpoint()
+    bands = docs.select("row_key", "text").mapInArrow(_bands, "row_key long, size int, bands array<long>")
+    bands = bands.groupBy("row_key").agg(F.first("size").alias("size"), F.first("bands").alias("bands")).checkpoint()
     links = _links(bands, docs)
     classes = components(links).select(F.col("id").alias("row_key"), F.col("class_id").alias("class_key"))
     return docs.select("doc_id", "row_key", (~F.coalesce(F.col("text").rlike(WITH_WORD), F.lit(False))).alias("alone")) \
