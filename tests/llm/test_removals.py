@@ -1,13 +1,15 @@
 """Removal of repeated byte strings and word passages against plain versions."""
 
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from corpus_rows import documents, in_order, pairs, stored
 
 from inkline.llm.cover_dedup import remove_repeated_passages
-from inkline.llm.suffix_dedup import LENGTH, remove_repeated_bytes
+from inkline.llm.suffix_dedup import LENGTH, remove_repeated_bytes, repeated_suffixes
 
 
 def plain_bytes(docs):
@@ -47,3 +49,35 @@ def test_removals(spark, remove, plain, scale):
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_passages])
 def test_no_rows(spark, remove):
     assert remove(documents(spark).limit(0)).count() == 0
+
+
+def test_frequent_runs_dealt_out_again(spark):
+    docs = documents(spark)
+    got = [(*r[:4], bytes(r[4])) for r in remove_repeated_bytes(docs, frequent=1).collect()]
+    assert in_order(got) == in_order(plain_bytes(pairs(docs)))
+
+
+@pytest.mark.parametrize("at_once", [50, 1 << 20])
+def test_repeated_suffixes(at_once):
+    rng = np.random.default_rng(1)
+    shared = rng.integers(0, 256, 260, np.uint8)
+    data = np.concatenate([shared, rng.integers(0, 256, 90, np.uint8), shared[20:250], np.full(230, 7, np.uint8), shared])
+    group = np.repeat([0, 1], [len(data) - 260, 61])
+    at = np.arange(len(group))
+    strings = [(g, data[i: i + LENGTH].tobytes()) for i, g in zip(at, group)]
+    seen = Counter(strings)
+    expected = [i for i, s in enumerate(strings) if seen[s] > 1]
+    assert len(expected) == 2 * 31 + 31 and repeated_suffixes(data, at, group, at_once).tolist() == expected
+
+
+def test_a_million_suffixes_take_seconds():
+    """Strings around common runs are a large part of real corpora, so each may cost a microsecond or so."""
+    rng = np.random.default_rng(2)
+    words = [rng.integers(97, 123, n, np.uint8) for n in rng.integers(2, 9, 3000)]
+    data = np.concatenate([words[i] for i in rng.integers(0, 3000, 200_000)])
+    data = np.concatenate([data, data[5000:205_000]])
+    at = np.arange(len(data) - LENGTH + 1)
+    start = time.process_time()
+    found = repeated_suffixes(data, at, np.zeros_like(at))
+    assert len(found) == 2 * (200_000 - LENGTH + 1)
+    assert time.process_time() - start < 8
