@@ -2,7 +2,7 @@
 
 Only the pages a job needs reach the Python HTML parser: the stored fetch of
 each planned listing page, and the latest fetch of each listed topic link.
-Those selections are semi-joins that run before ``mapInPandas``.
+Those selections are semi-joins that run before ``mapInArrow``.
 """
 
 from __future__ import annotations

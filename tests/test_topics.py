@@ -1,6 +1,10 @@
 """Forum pages: extraction, planning, keyword filters, de-duplication, numbering, order."""
 
 import datetime as dt
+import tracemalloc
+
+import pyarrow as pa
+import pytest
 
 from inkline.operators import topics as T
 from inkline.plans.forum_jobs import link_details
@@ -107,3 +111,16 @@ def test_text_with_bare_signs_comments_and_repeated_attributes():
     row = lambda title: f'<table class="olt" class="z"><tr><td>head</td></tr><tr><td><a href="u">{title}</a></td></tr></table>'
     titles = {"I <3 cats": "I <3 cats", "a < b": "a < b", "one<!-- x -->two": "one", "plain": "plain"}
     assert {t: H.listing_rows(row(t))[0][1] for t in titles} == titles
+
+
+@pytest.mark.parametrize("parse", [H._links_batches, H._topic_batches])
+def test_large_batches_of_pages_are_parsed_in_slices(parse):
+    n = 2000
+    page = LISTING + "x" * 40_000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(["u"] * n), pa.array([page] * n)], ["page_id", "url", "html"])
+    tracemalloc.start()
+    found = [set(out.column("page_id").to_pylist()) for out in parse(iter([batch]))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set().union(*found) == set(range(n))
+    assert peak < 16 << 20
