@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkline.llm.rolling import Chunk, RangeHash, chunks, mix
+from inkline.llm.spans import slices
 from inkline.session import checkpoint_root
 from inkline.sources.tables import read_table
 
@@ -152,7 +153,7 @@ FOUND = f"row_key long, spans array<struct<kind:int,start:int,end:int>>, labelle
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
     context = pa.list_(pa.struct([("context", pa.int64()), ("value", pa.int64())]))
-    for batch in batches:
+    for batch in slices(batches):
         spans, values, before = [], [], []
         for text in batch.column("text").to_pylist():
             found = fixed_formats(text or "")
@@ -215,7 +216,7 @@ def _behind_contexts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     table = context_table(contexts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             column, found = batch.column("text"), {}
             for c in chunks(column, fold=FOLD):
                 word, hashes = _marked(c, table)
@@ -282,7 +283,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     at = docs.columns.index(text_col)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(at).to_pylist()
             for i, found in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 done, parts = 0, []

@@ -38,6 +38,13 @@ def gather(found: DataFrame, key: str, *cols: str) -> DataFrame:
     return found.groupBy(key).agg(F.collect_list(F.struct(*cols) if len(cols) > 1 else F.col(cols[0])).alias("places")).checkpoint()
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, for tasks that hold much more for each row than its columns."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def list_column(column: pa.Array, field: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column end to end, and the row of each."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
