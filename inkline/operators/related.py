@@ -8,8 +8,9 @@ cited together with almost any other, but few of these pairs can be among a pape
   the shortest list of rarely cited companions gives every paper a bound that its k best reach.
 * Two papers can't be cited together more often than the less cited one is cited at all.
 
-Pairs that cannot reach the bound are dropped as the lists are joined, before they are counted
-or moved.  The rest is counted exactly.
+Pairs that cannot reach the bound of either paper are dropped as the lists are joined, before they are
+counted or moved.  The rest is counted exactly, once for both papers, and only those that do reach a
+paper's bound are moved to it.
 """
 
 from __future__ import annotations
@@ -43,14 +44,20 @@ def related_papers(edges: DataFrame, k: int = 5) -> DataFrame:
         "dst", F.coalesce(1 / F.sqrt(F.col("citing").cast("double") * F.col("companion")), F.lit(0.0)).alias("bound")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
 
-    left = join_small(listed, bound, "dst", spread="src").select("src", F.col("dst").alias("id"), F.col("citing").alias("of_id"), "bound")
-    right = listed.select("src", F.col("dst").alias("related_id"), F.col("citing").alias("of_related"))
+    rated = join_small(listed, bound, "dst", spread="src")
+    left = rated.select("src", F.col("dst").alias("id"), F.col("citing").alias("of_id"), "bound")
+    right = rated.select("src", F.col("dst").alias("related_id"), F.col("citing").alias("of_related"), F.col("bound").alias("related_bound"))
     hot = hot_keys(cites, ["src"])
     pairs = left.join(right, "src") if hot is None else join_split(left, right, ["src"], hot, "id")
-    most = F.sqrt(F.least("of_id", "of_related") / F.greatest("of_id", "of_related"))
-    able = pairs.where((F.col("id") != F.col("related_id")) & (most >= F.col("bound") - 2 * 10 ** -DIGITS))
-    counted = able.groupBy("id", "related_id", "of_id", "of_related").agg(F.count(F.lit(1)).alias("together"))
-    similar = counted.withColumn("similarity", F.col("together") / F.sqrt(F.col("of_id").cast("double") * F.col("of_related")))
+    product = F.col("of_id") * F.col("of_related")
+    # How often both must be cited together to reach each one's bound.
+    needed = [F.greatest(F.lit(1), F.ceil((F.col(b) - 2 * 10 ** -DIGITS) * F.sqrt(product))).alias(n) for b, n in (("bound", "needed"), ("related_bound", "related_needed"))]
+    able = pairs.where("id < related_id").select("id", "related_id", product.alias("product"), *needed, F.least("of_id", "of_related").alias("most")) \
+        .where(F.col("most") >= F.least("needed", "related_needed"))
+    counted = able.groupBy("id", "related_id", "product", "needed", "related_needed").agg(F.count(F.lit(1)).alias("together"))
+    ways = F.array(F.struct("id", "related_id", "needed"),
+                   F.struct(F.col("related_id").alias("id"), F.col("id").alias("related_id"), F.col("related_needed").alias("needed")))
+    similar = counted.select("together", (F.col("together") / F.sqrt("product")).alias("similarity"), F.inline(ways)).where("together >= needed")
     best_first = Window.partitionBy("id").orderBy(F.round("similarity", DIGITS).desc(), "related_id")
     return similar.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k) \
         .select("id", "position", "related_id", "together", "similarity")

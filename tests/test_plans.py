@@ -3,7 +3,9 @@
 import contextlib
 import io
 import os
+import re
 
+from inkline.operators.related import related_papers
 from inkline.plans import doc_jobs, forum_jobs
 
 
@@ -32,3 +34,8 @@ def test_page_parsing_reads_only_page_columns(spark):
     text = plan_text(forum_jobs.topic_page_rejects_job(spark, root))
     schema = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schema and "fetched_at" not in schema[0]
+
+
+def test_pairs_of_papers_are_counted_once_for_both(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (4, 2), (4, 3)], "src long, dst long")
+    assert re.search(r"\(id#\d+L < related_id#\d+L\)", plan_text(related_papers(edges)))
