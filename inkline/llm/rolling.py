@@ -16,7 +16,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+#: A task holds some hundred bytes of hashes and sums for each byte of a chunk.
+CHUNK_BYTES = 1 << 18
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 

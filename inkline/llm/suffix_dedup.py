@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkline.llm.rolling import CHUNK_BYTES, Chunk, chunks, mix, running
+from inkline.llm.rolling import Chunk, chunks, mix, running
 from inkline.llm.spans import gather, join_places, keyed, list_column
 from inkline.sources.tables import read_table
 
@@ -31,6 +31,8 @@ RUN = 32
 WORD = 8
 #: Runs with more different segments than this are dealt out again.
 FREQUENT = 10_000
+#: Texts searched, and bytes cut out or gathered for sorting, at once.
+BLOCK_BYTES = 1 << 20
 #: Suffixes sorted at once.
 SORTED_AT_ONCE = 1 << 20
 
@@ -100,7 +102,7 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``run, content, row_key, start, n, known, inner`` of all segments; known ones equal another in the batch."""
     for batch in batches:
         found = []
-        for chunk in chunks(batch.column("text")):
+        for chunk in chunks(batch.column("text"), BLOCK_BYTES):
             run, row, start, n, inner = _segments(chunk)
             content = chunk.bytes_hash.of(start, start + n + LENGTH - 1)
             found.append((run, content, row + chunk.first_row, start - chunk.bounds[row], n, inner))
@@ -134,7 +136,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, row = list_column(batch.column("places"), 0)
         start, n, single, frequent = (list_column(batch.column("places"), i)[0] for i in (1, 2, 3, 4))
         texts = [t.encode() for t in batch.column("text").to_pylist()]
-        block = running(n + LENGTH - 1)[:-1] // CHUNK_BYTES
+        block = running(n + LENGTH - 1)[:-1] // BLOCK_BYTES
         for places in np.split(np.arange(len(run)), np.flatnonzero(np.diff(block)) + 1):
             for again in (False, True):
                 at = places[frequent[places] == again]
@@ -192,7 +194,7 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        if held and sum(b.nbytes for b in held) >= CHUNK_BYTES:
+        if held and sum(b.nbytes for b in held) >= BLOCK_BYTES:
             other = np.flatnonzero(batch.column("run").to_numpy() != held[-1].column("run")[-1].as_py())
             if len(other):
                 yield pa.Table.from_batches([*held, batch.slice(0, other[0])])

@@ -1,6 +1,7 @@
 """Counts of words, symbols, repeated lines and word runs against a plain version."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from corpus_rows import documents, in_order, pairs, stored
 
-from inkline.llm.repetition import keep_good, repetition_stats
+from inkline.llm.repetition import keep_good, measure, repetition_stats
 from inkline.llm.rolling import PRIME, chunks, times
 
 
@@ -46,6 +47,16 @@ def test_repeated_sentences_fail_and_one_repeat_passes(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 2}
 
 
+def test_large_columns_are_measured_a_few_texts_at_a_time():
+    texts = pa.array([" ".join(f"w{i * k}" for i in range(400)) for k in range(2000)])
+    measure(texts[:1])
+    tracemalloc.start()
+    assert len(measure(texts)["kept"]) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_no_rows(spark):
     docs = documents(spark).limit(0)
     assert repetition_stats(docs).count() == keep_good(docs).count() == 0
