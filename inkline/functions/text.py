@@ -21,7 +21,8 @@ def col_of(c: Column | str) -> Column:
 
 def drop_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return, as a text reader on CRLF files leaves it."""
-    return F.regexp_replace(col_of(c), r"\r\z", "")
+    c = col_of(c)
+    return F.when(c.endswith("\r"), F.regexp_replace(c, r"\r\z", "")).otherwise(c)
 
 
 def strip_ws(c: Column | str) -> Column:
@@ -40,6 +41,11 @@ def to_long(c: Column | str) -> Column:
     return F.when(c.rlike(_INT_RE), c.try_cast("long"))
 
 
+def padded_long(c: Column | str) -> Column:
+    """Like ``to_long``, but white space around the number is allowed; only values that have some are searched for it."""
+    return F.coalesce(to_long(c), to_long(strip_ws(c)))
+
+
 def is_long(c: Column | str) -> Column:
     return to_long(c).isNotNull()
 

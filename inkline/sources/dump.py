@@ -14,17 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkline.functions.text import drop_cr, keyword_list, strip_ws, to_long
+from inkline.functions.text import drop_cr, keyword_list, padded_long, strip_ws, to_long
 from inkline.operators.relational import FILL_BLOCK_ROWS, forward_fill, last_per_key
 
 # One-character tags that follow '#'; '#index' is matched before them.
 SHORT_TAGS = ("*", "@", "t", "c", "%", "!")
 
 
-def _clean(value: str = "value") -> Column:
-    return drop_cr(value)
-
-
 def tag_of(v: Column) -> Column:
     return (F.when(v.startswith("#index"), F.lit("index"))
             .when(v.startswith("#") & F.substring(v, 2, 1).isin(*SHORT_TAGS), F.substring(v, 2, 1)))
@@ -37,12 +33,13 @@ def payload_of(v: Column, tag: Column) -> Column:
 
 
 def dump_line_tags(lines: DataFrame) -> DataFrame:
-    """Every line with its tag (``index`` or one character, NULL if untagged) and payload."""
-    v = _clean()
-    tagged = lines.select("file", "line_no", v.alias("value"))
-    tag = tag_of(F.col("value"))
-    return tagged.select("file", "line_no", tag.alias("tag"),
-                         payload_of(F.col("value"), tag).alias("payload"))
+    """Every line with its tag (``index`` or one character, NULL if untagged) and payload.
+
+    No tag holds a carriage return, so tags are read from the lines as stored: filters by tag then run right
+    after the scan and need no regular expression.
+    """
+    tagged = lines.select("file", "line_no", tag_of(F.col("value")).alias("tag"), drop_cr("value").alias("value"))
+    return tagged.select("file", "line_no", "tag", payload_of(F.col("value"), F.col("tag")).alias("payload"))
 
 
 def _tagged(lines: DataFrame, keep_tags: tuple[str, ...] | None) -> DataFrame:
@@ -64,16 +61,17 @@ def dump_current_ids(lines: DataFrame, block_rows: int = FILL_BLOCK_ROWS) -> Dat
 
 
 def _citations(lines: DataFrame, block_rows: int) -> DataFrame:
-    """'#%' lines with the raw text of the file's current id (NULL before any '#index')."""
-    t = _tagged(lines, ("index", "%"))
+    """'#%' lines with the file's current id and the cited one, or the reason why they give no edge."""
+    # Ids are parsed before the lines are shuffled, so that edges don't carry texts along.
+    t = _tagged(lines, ("index", "%")).withColumn("__id", padded_long("payload"))
+    # In a struct, an id that is no number still replaces the one before it.
     filled = forward_fill(
         t, ["file"], "line_no",
-        {"__id_text": F.when(F.col("tag") == "index", strip_ws("payload"))},
+        {"__source": F.when(F.col("tag") == "index", F.struct(F.col("__id").alias("id")))},
         block_rows=block_rows)
     cites = filled.where(F.col("tag") == "%")
-    src = to_long("__id_text")
-    dst = to_long(strip_ws("payload"))
-    reason = (F.when(F.col("__id_text").isNull(), F.lit("no_current_id"))
+    src, dst = F.col("__source.id"), F.col("__id")
+    reason = (F.when(F.col("__source").isNull(), F.lit("no_current_id"))
               .when(src.isNull(), F.lit("bad_source_id"))
               .when(dst.isNull(), F.lit("bad_cited_id")))
     return cites.select("file", "line_no", src.alias("src"), dst.alias("dst"), reason.alias("reason"),
@@ -98,13 +96,13 @@ def citations_with_reasons(lines: DataFrame, block_rows: int = FILL_BLOCK_ROWS)
 
 
 def _index_lines(lines: DataFrame, block_rows: int) -> DataFrame:
-    t = _tagged(lines, ("index", "*"))
+    t = _tagged(lines, ("index", "*")).withColumn("__id", F.when(F.col("tag") == "index", padded_long("payload")))
     filled = forward_fill(
         t, ["file"], "line_no",
         {"__title": F.when(F.col("tag") == "*", F.col("payload"))},
         block_rows=block_rows)
     idx = filled.where(F.col("tag") == "index")
-    return idx.select("file", "line_no", to_long(strip_ws("payload")).alias("id"),
+    return idx.select("file", "line_no", F.col("__id").alias("id"),
                       F.coalesce("__title", F.lit("")).alias("title"),
                       F.concat(F.lit("#index"), F.col("payload")).alias("value"))
 

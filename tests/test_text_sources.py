@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from stored_lines import lines_df
+from inkline.functions.text import drop_cr, padded_long
 from inkline.operators.relational import forward_fill
 from inkline.sources import dump as D
 from inkline.sources.edges import edge_line_rejects, read_edge_list
@@ -89,3 +90,31 @@ def test_numbered_pairs_are_positional(spark):
     assert docs == [(1, "A", "x"), (2, "B b", "")]
     texts = sorted((r["id"], r["text"]) for r in read_numbered_text(title).collect())
     assert texts == [(1, "A"), (2, "B b")]
+
+
+def test_dump_lines_are_picked_without_regular_expressions(spark):
+    lines = spark.range(8).select(F.lit("a.txt").alias("file"), F.col("id").alias("line_no"), F.concat(F.lit("#%"), F.col("id").cast("string")).alias("value"))
+    for picked in (D.citation_edges(lines), D.paper_titles(lines)):
+        plan = picked._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter " in line]
+        assert filters and not [line for line in filters if "regexp" in line or "RLIKE" in line]
+
+
+def test_padded_numbers_and_carriage_returns(spark):
+    # Texts made up for the test.
+    texts = ["7", " 7\t", "　+7 ", "-7\r", "7 7", "n/a", "", " ", "9223372036854775808", "a\r\r", "\r", "a\rb", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string") \
+        .select("i", padded_long("t"), drop_cr("t")).orderBy("i").collect()
+    assert [r[1] for r in rows] == [7, 7, 7, -7] + [None] * 9
+    assert [r[2] for r in rows] == [None if t is None else t.removesuffix("\r") for t in texts]
+
+
+def test_an_index_line_without_a_number_ends_the_paper_before_it(spark):
+    # Lines made up for the test.
+    values = ["#%1", "#index5", "#%6\r", "#% 7 ", "#%n/a", "#indexn/a", "#%8", "#index 9 \r", "#%10"]
+    lines = spark.createDataFrame([("a.txt", i, v) for i, v in enumerate(values, 1)], "file string, line_no long, value string")
+    for block_rows in (2, 100):
+        cites = D.citations_with_reasons(lines, block_rows).orderBy("line_no").drop("file").collect()
+        assert [tuple(c) for c in cites] == [
+            (1, None, 1, "no_current_id", "#%1"), (3, 5, 6, None, "#%6"), (4, 5, 7, None, "#% 7 "), (5, 5, None, "bad_cited_id", "#%n/a"),
+            (7, None, 8, "bad_source_id", "#%8"), (9, 9, 10, None, "#%10")]
